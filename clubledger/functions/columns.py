@@ -7,11 +7,14 @@ SQL lacks) is an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
+import sys
+
 import datetime as dt
 import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,3 +128,8 @@ def squeeze_spaces(text: Column | str) -> Column:
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC normal form, so composed and decomposed accents compare equal."""
     return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
+
+
+# Ship this module's Python functions to the workers by value, so executors need
+# no installed copy of the library to run its pandas UDFs.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
