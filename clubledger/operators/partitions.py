@@ -111,13 +111,20 @@ def range_partitioned_write(
         raise ValueError(f"table at {path} is split as {stored}, refusing to append as {layout}")
     if df.where(F.col(range_key).isNull()).limit(1).count():
         raise ValueError(f"rows with NULL {range_key} cannot be placed in a range")
-    existing = read_range_table(spark, path, df.schema) if stored is not None else None
+    out = with_range_number(df, range_key, layout.bounds)
+    existing = None
+    if stored is not None:
+        # The key contains the range key, so only the ranges the batch touches can
+        # hold a clash; the pn list is at most len(bounds) + 1 long.
+        existing = read_range_table(spark, path, df.schema)
+        if range_key in primary_key:
+            touched = [r[0] for r in out.select("pn").distinct().collect()]
+            existing = existing.where(F.col("pn").isin(touched))
     dupes = check_primary_key(df, primary_key, existing)
     if dupes.limit(1).count():
         raise ValueError(f"batch breaks the key {tuple(primary_key)}, e.g. {dupes.first()}")
     if stored is None:
         _write_layout(spark, path, layout)
-    out = with_range_number(df, range_key, layout.bounds)
     (
         out.hint("rebalance", "pn")
         .sortWithinPartitions("pn", range_key)
