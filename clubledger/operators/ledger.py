@@ -149,3 +149,41 @@ SELECT p.id AS pago_venta_id, p.venta_id, s.fecha_venta, p.fecha_pago,
 FROM pago_ventas p JOIN ventas s ON s.id = p.venta_id
 WHERE p.fecha_pago < s.fecha_venta
 """
+
+
+def receipt_payment_differences(payments: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Active payments whose active receipts do not add up to the payment amount.
+
+    Receipts are summed per payment before the join (exact decimals), so each
+    payment meets one row however many receipts it has. Payments without any
+    active receipt are left to ``payments_without_receipt``.
+    """
+    per_payment = (
+        receipts.where(F.col("active"))
+        .groupBy(F.col("pago_venta_id").alias("k"))
+        .agg(F.count(F.lit(1)).alias("receipts"), F.sum("monto").alias("monto_caja_total"))
+    )
+    return (
+        payments.where(F.col("active"))
+        .join(per_payment, F.col("id") == F.col("k"))
+        .where(F.col("monto_caja_total") != F.col("monto"))
+        .select(
+            F.col("id").alias("pago_venta_id"),
+            "venta_id",
+            "tipo_pago",
+            F.col("monto").alias("monto_pago"),
+            "receipts",
+            F.col("monto_caja_total").cast("decimal(28,2)").alias("monto_caja_total"),
+            (F.col("monto_caja_total") - F.col("monto")).cast("decimal(29,2)").alias("difference"),
+        )
+    )
+
+
+RECEIPT_PAYMENT_DIFFERENCES_SQL = """
+WITH r AS (SELECT pago_venta_id, count(*) AS receipts, sum(monto) AS total FROM pagos_caja WHERE active
+           GROUP BY pago_venta_id)
+SELECT p.id AS pago_venta_id, p.venta_id, p.tipo_pago, p.monto AS monto_pago, r.receipts,
+       CAST(r.total AS DECIMAL(28,2)) AS monto_caja_total, CAST(r.total - p.monto AS DECIMAL(29,2)) AS difference
+FROM pago_ventas p JOIN r ON r.pago_venta_id = p.id
+WHERE p.active AND r.total <> p.monto
+"""

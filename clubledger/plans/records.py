@@ -69,3 +69,7 @@ def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_producers(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.heavy_producers(read_table(spark, data_dir, "queue_messages"))
+
+
+def producer_hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.producer_hourly_rates(read_table(spark, data_dir, "queue_messages"))

@@ -128,3 +128,7 @@ def approx_distinct_leads_per_branch(spark: SparkSession, data_dir: str) -> Data
 
 def sale_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.sale_amount_quantiles(_t(spark, data_dir, "ventas"))
+
+
+def receipt_payment_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.receipt_payment_differences(_t(spark, data_dir, "pago_ventas"), _t(spark, data_dir, "pagos_caja"))
