@@ -26,8 +26,12 @@ LOG_READ_SCHEMA = T.StructType(
 def log_append(df: DataFrame, log_path: str, token: str | None = None) -> str:
     """Append (run_id, seq, writer, line) rows to the log; returns the append's token.
 
-    With a caller-chosen ``token`` the append is idempotent: running it again
-    overwrites only the folders of that token.
+    The rows land in new ``writer=<w>/append=<token>`` folders. The write uses
+    dynamic partition overwrite, which replaces only the folders this append
+    produces and stages its files in a directory of its own job, so concurrent
+    writers never share temporary folders and nothing already in the log is
+    touched. With a caller-chosen ``token`` the append is idempotent: running
+    it again replaces only that token's folders.
     """
     token = token or uuid.uuid4().hex
     rows = df.select("run_id", "seq", "writer", "line").withColumn("append", F.lit(token))
