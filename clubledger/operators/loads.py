@@ -107,3 +107,67 @@ def check_domain(
     return df.select(*id_columns, F.explode(F.array_compact(F.array(*checks))).alias("v")).select(
         *id_columns, "v.column_name", "v.bad_value"
     )
+
+
+def decimal_overflows(df: DataFrame, spec: TableSpec, id_columns: Sequence[str]) -> DataFrame:
+    """Values of declared decimal columns that do not fit the declared precision: (ids, column_name, bad_value)."""
+    checks = []
+    for f in spec.schema.fields:
+        if isinstance(f.dataType, T.DecimalType) and f.name in df.columns:
+            bad = F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()
+            checks.append(F.when(bad, F.struct(F.lit(f.name).alias("column_name"),
+                                               F.col(f.name).cast("string").alias("bad_value"))))
+    if not checks:
+        return df.select(*id_columns, F.lit(None).cast("string").alias("column_name"),
+                         F.lit(None).cast("string").alias("bad_value")).where(F.lit(False))
+    return df.select(*id_columns, F.explode(F.array_compact(F.array(*checks))).alias("v")).select(
+        *id_columns, "v.column_name", "v.bad_value")
+
+
+class LoadRefused(ValueError):
+    """A batch broke a declared rule; nothing was written."""
+
+    def __init__(self, message: str, violations: dict[str, list]):
+        super().__init__(message)
+        self.violations = violations
+
+
+def append_rows(
+    batch: DataFrame,
+    target_path: str,
+    spec: TableSpec,
+    existing: DataFrame | None = None,
+    sample: int = 20,
+) -> None:
+    """Append ``batch`` to the Parquet table at ``target_path`` if it keeps every declared rule.
+
+    Absent columns take their defaults (an explicit NULL stays NULL), then
+    required columns, the key (within the batch and against ``existing``),
+    text lengths and decimal precisions are checked. Any violation raises
+    ``LoadRefused`` with a sample of the offending rows, and nothing is written,
+    as a failed insert leaves its table unchanged. The filled batch is
+    checkpointed first, so the rows written are the rows checked, and it is
+    written with the declared types.
+    """
+    from clubledger.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(batch.sparkSession)
+    filled = fill_defaults(batch, spec).select(*spec.columns).checkpoint()
+    ids = list(spec.key) or spec.columns[:1]
+    found = {
+        "not_null": check_not_null(filled, spec, ids).limit(sample).collect(),
+        "key": (check_primary_key(filled, spec.key, existing).limit(sample).collect() if spec.key else []),
+        "domain": check_domain(filled, ids, spec.max_lengths).limit(sample).collect()
+        + decimal_overflows(filled, spec, ids).limit(sample).collect(),
+    }
+    found = {k: v for k, v in found.items() if v}
+    if found:
+        raise LoadRefused(f"batch for {spec.name} refused: {', '.join(found)}", found)
+    # Every value now fits its declared type, so the casts cannot fail or lose data.
+    typed = filled.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+    typed.write.mode("append").parquet(target_path)
+
+
+def insert_select(df: DataFrame, columns: Sequence[str], spec: TableSpec) -> DataFrame:
+    """Copy the listed columns into ``spec``'s shape; unlisted declared columns take their defaults."""
+    return fill_defaults(df.select(*columns), spec).select(*spec.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubledger.operators import partitions as P
-from clubledger.operators.loads import fill_defaults
+from clubledger.operators import loads
 from clubledger.session import new_work_dir
 from clubledger.sources.tables import VENTAS, read_table
 
@@ -31,7 +31,7 @@ _migrated: dict[tuple[str, str], str] = {}
 
 def insert_select(df: DataFrame, columns=MIGRATED_COLUMNS) -> DataFrame:
     """Keep the listed columns and bring the rest of the sales schema back as defaults."""
-    return fill_defaults(df.select(*columns), VENTAS)
+    return loads.insert_select(df, columns, VENTAS)
 
 
 def migrate_sales(spark: SparkSession, data_dir: str, bounds=P.YEAR_BOUNDS, reuse: bool = True) -> str:
