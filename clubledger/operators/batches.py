@@ -127,7 +127,7 @@ def _decide(members: DataFrame, candidates: DataFrame) -> DataFrame:
         won = links.join(accepted, "lote_id", "left_semi")
         first_live = live.groupBy("key").agg(F.min("lote_id").alias("first_live"))
         first_won = won.groupBy("key").agg(F.min("lote_id").alias("first_won"))
-        verdict = (
+        decision = (
             live.join(first_live, "key").join(first_won, "key", "left")
             .groupBy("lote_id")
             .agg(
@@ -136,8 +136,8 @@ def _decide(members: DataFrame, candidates: DataFrame) -> DataFrame:
             )
             .checkpoint()
         )
-        newly = verdict.where(~F.col("blocked") & F.col("first_everywhere")).select("lote_id")
-        settled = verdict.where(F.col("blocked") | F.col("first_everywhere")).select("lote_id")
+        newly = decision.where(~F.col("blocked") & F.col("first_everywhere")).select("lote_id")
+        settled = decision.where(F.col("blocked") | F.col("first_everywhere")).select("lote_id")
         accepted = accepted.unionByName(newly).checkpoint()
         undecided = undecided.join(settled, "lote_id", "left_anti").checkpoint()
     return accepted
