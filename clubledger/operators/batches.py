@@ -121,6 +121,8 @@ def _decide(members: DataFrame, candidates: DataFrame) -> DataFrame:
     links = members.join(shared, "key", "left_semi").checkpoint()
     linked = links.select("lote_id").distinct()
     accepted = candidates.join(linked, "lote_id", "left_anti").select("lote_id")
+    if not links.limit(1).count():
+        return accepted
     undecided = linked.checkpoint()
     while undecided.limit(1).count():
         live = links.join(undecided, "lote_id", "left_semi")
@@ -162,7 +164,8 @@ def checked_load(
     lines = fill_defaults(raw.select(*BATCH_IDS, *raw_cols, *_conformed_columns()), VENTAS).checkpoint()
     k = list(key)
     existing_keys = existing.select(*k)
-    failures = _line_failures(lines, existing_keys, k)
+    # The failures are few; keeping them saves scanning the target's keys twice.
+    failures = _line_failures(lines, existing_keys, k).checkpoint()
 
     line_counts = lines.groupBy("lote_id").agg(F.count(F.lit(1)).alias("lines"))
     failed = failures.select("lote_id").distinct()
