@@ -1,0 +1,232 @@
+"""Page audit with the static part of the browser accessibility checker's rule set.
+
+The browser checker evaluates a rendered page; the rules below are the ones it
+applies that can be decided from the markup alone, named by the checker's
+rule ids with its impact levels. Rules that need layout, colour or script
+execution (contrast, focus order, scrollable regions, ...) are out of reach
+without a browser and are not reported. Visibility, script and comment
+handling follow the six-rule audit in ``operators.pages``.
+"""
+
+from __future__ import annotations
+
+import re
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clubledger.operators.pages import _DISPLAY_NONE, HEADINGS, VOID
+
+# rule id -> (impact, description, help)
+CHECKER_RULES = {
+    "image-alt": ("critical", "Images must have alternative text", "Add an alt attribute to every img element"),
+    "input-image-alt": ("critical", "Image buttons must have alternative text", "Add alt text to input type=image"),
+    "area-alt": ("critical", "Active image-map areas must have alternative text", "Add alt text to area elements"),
+    "button-name": ("critical", "Buttons must have discernible text", "Give the button text or an aria-label"),
+    "label": ("critical", "Form elements must have labels", "Label every input, select and textarea"),
+    "link-name": ("serious", "Links must have discernible text", "Give the link text, an aria-label or an image alt"),
+    "html-has-lang": ("serious", "The html element must have a lang attribute", "Add a lang attribute to html"),
+    "html-lang-valid": ("serious", "The html element must have a valid lang value",
+                        "Use a language tag such as en or es-AR"),
+    "document-title": ("serious", "Documents must have a title element", "Add a non-empty title element"),
+    "frame-title": ("serious", "Frames must have an accessible name", "Add a title to every iframe and frame"),
+    "list": ("serious", "Lists must only contain li, script or template elements",
+             "Put list content inside li elements"),
+    "listitem": ("serious", "List items must be contained in ul or ol", "Place li elements inside a list"),
+    "object-alt": ("serious", "Object elements must have alternative text", "Give the object text or a title"),
+    "role-img-alt": ("serious", "Elements with role=img must have alternative text",
+                     "Add aria-label or aria-labelledby"),
+    "heading-order": ("moderate", "Heading levels should only increase by one", "Do not skip heading levels"),
+    "landmark-one-main": ("moderate", "The document should have one main landmark",
+                          "Add a main element or role=main"),
+    "page-has-heading-one": ("moderate", "The page should contain a level-one heading", "Add an h1 element"),
+    "empty-heading": ("minor", "Headings should not be empty", "Give every heading text"),
+    "duplicate-id": ("minor", "id attribute values must be unique", "Make every id unique"),
+}
+CHECKER_ORDER = tuple(CHECKER_RULES)
+_LANG = re.compile(r"^[A-Za-z]{2,3}(-[A-Za-z0-9]{1,8})*$")
+_UNLABELLED_INPUTS = {"hidden", "submit", "button", "reset", "image"}
+
+
+class _Checker:
+    """Collects the markup facts the static checker rules need, from one parse of the page."""
+
+    def __init__(self) -> None:
+        from html.parser import HTMLParser
+
+        outer = self
+
+        class P(HTMLParser):
+            def handle_starttag(self, tag, attrs):
+                outer.start(tag, {k: (v if v is not None else "") for k, v in attrs})
+
+            def handle_startendtag(self, tag, attrs):
+                outer.start(tag, {k: (v if v is not None else "") for k, v in attrs})
+                if tag not in VOID:
+                    outer.end(tag)
+
+            def handle_endtag(self, tag):
+                outer.end(tag)
+
+            def handle_data(self, data):
+                outer.text(data)
+
+        self.parser = P(convert_charrefs=True)
+        self.stack: list[dict] = []
+        self.failed: set[str] = set()
+        self.seen_html = False
+        self.has_main = False
+        self.has_h1 = False
+        self.last_heading = 0
+        self.raw = 0
+        self.title_text: list[str] = []
+        self.in_title = 0
+        self.ids: dict[str, int] = {}
+        self.label_for: set[str] = set()
+        self.fields: list[tuple[str, bool]] = []  # (id, labelled otherwise)
+
+    def hidden(self) -> bool:
+        return bool(self.stack) and self.stack[-1]["hidden"]
+
+    def start(self, tag: str, a: dict) -> None:
+        hidden = self.hidden() or bool(_DISPLAY_NONE.search(a.get("style", "")))
+        parent = self.stack[-1]["tag"] if self.stack else None
+        if a.get("id"):
+            self.ids[a["id"]] = self.ids.get(a["id"], 0) + 1
+        if tag == "html" and not self.seen_html:
+            self.seen_html = True
+            lang = a.get("lang", "").strip()
+            if not lang:
+                self.failed.add("html-has-lang")
+            elif not _LANG.match(lang):
+                self.failed.add("html-lang-valid")
+        if tag == "main" or "main" in a.get("role", "").lower().split():
+            self.has_main = True
+        if tag == "title":
+            self.in_title += 1
+        if tag in ("script", "style"):
+            self.raw += 1
+        if tag == "label" and a.get("for"):
+            self.label_for.add(a["for"])
+        if tag == "img" and a.get("alt", "").strip():
+            for el in self.stack:
+                el["named"] = True
+        if parent in ("ul", "ol") and tag not in ("li", "script", "template"):
+            self.failed.add("list")
+        if tag == "li" and parent not in ("ul", "ol", "menu"):
+            self.failed.add("listitem")
+        named = bool(a.get("aria-label", "").strip() or a.get("aria-labelledby", "").strip())
+        if not hidden:
+            if tag == "img" and "alt" not in a and a.get("role", "") not in ("presentation", "none"):
+                self.failed.add("image-alt")
+            if tag == "input" and a.get("type", "").lower() == "image" and not (a.get("alt", "").strip() or named):
+                self.failed.add("input-image-alt")
+            if tag == "area" and "href" in a and not (a.get("alt", "").strip() or named):
+                self.failed.add("area-alt")
+            if tag in ("iframe", "frame") and not (a.get("title", "").strip() or named):
+                self.failed.add("frame-title")
+            if "img" in a.get("role", "").lower().split() and tag != "img" and not (named or a.get("title", "").strip()):
+                self.failed.add("role-img-alt")
+            if tag in ("input", "select", "textarea") and a.get("type", "").lower() not in _UNLABELLED_INPUTS:
+                wrapped = any(el["tag"] == "label" for el in self.stack)
+                self.fields.append((a.get("id", ""), wrapped or named or bool(a.get("title", "").strip())))
+            level = HEADINGS.get(tag)
+            if level:
+                if self.last_heading and level > self.last_heading + 1:
+                    self.failed.add("heading-order")
+                self.last_heading = level
+                if level == 1:
+                    self.has_h1 = True
+        if tag in VOID:
+            return
+        rule = None
+        if not hidden:
+            if tag == "button":
+                rule = "button-name"
+            elif tag == "a" and "href" in a:
+                rule = "link-name"
+            elif tag == "object":
+                rule = "object-alt"
+                named = named or bool(a.get("title", "").strip())
+            elif tag in HEADINGS:
+                rule = "empty-heading"
+        self.stack.append({"tag": tag, "hidden": hidden, "rule": rule, "named": named})
+
+    def end(self, tag: str) -> None:
+        if tag == "title" and self.in_title:
+            self.in_title -= 1
+        if tag in ("script", "style") and self.raw:
+            self.raw -= 1
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i]["tag"] == tag:
+                self.close_to(i)
+                return
+
+    def close_to(self, depth: int) -> None:
+        while len(self.stack) > depth:
+            el = self.stack.pop()
+            if el["rule"] and not el["named"]:
+                self.failed.add(el["rule"])
+
+    def text(self, data: str) -> None:
+        if self.raw:
+            return
+        if self.in_title:
+            self.title_text.append(data)
+        if data.strip():
+            for el in self.stack:
+                el["named"] = True
+
+    def run(self, html: str) -> set[str]:
+        self.parser.feed(html)
+        self.parser.close()
+        self.close_to(0)
+        if not self.seen_html:
+            self.failed.add("html-has-lang")
+        if not "".join(self.title_text).strip():
+            self.failed.add("document-title")
+        if not self.has_main:
+            self.failed.add("landmark-one-main")
+        if not self.has_h1:
+            self.failed.add("page-has-heading-one")
+        if any(n > 1 for n in self.ids.values()):
+            self.failed.add("duplicate-id")
+        if any(not ok and not (i and i in self.label_for) for i, ok in self.fields):
+            self.failed.add("label")
+        return self.failed
+
+
+def checker_rules(html: str | None) -> list[str]:
+    """Failed checker rule ids of one page, in rule order; ``["unreadable"]`` when it cannot be read."""
+    if html is None or not isinstance(html, str) or not html.strip():
+        return ["unreadable"]
+    try:
+        failed = _Checker().run(html)
+    except Exception:
+        return ["unreadable"]
+    return [r for r in CHECKER_ORDER if r in failed]
+
+
+def _partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b in batches:
+        out = []
+        for pid, html in zip(b["page_id"], b["html"]):
+            for rule in checker_rules(html):
+                impact, desc, hlp = CHECKER_RULES.get(rule, (None, "The page could not be read",
+                                                             "Fetch the page again"))
+                out.append((pid, rule, impact, desc, hlp))
+        yield pd.DataFrame(out, columns=["page_id", "rule", "impact", "description", "help"])
+
+
+def checker_audit(pages: DataFrame) -> DataFrame:
+    """One row per (page, failed checker rule): page_id, rule, impact, description, help."""
+    return pages.select("page_id", "html").mapInPandas(
+        _partition, "page_id long, rule string, impact string, description string, help string"
+    ).where(F.col("rule").isNotNull())
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

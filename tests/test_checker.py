@@ -1,0 +1,46 @@
+import pytest
+
+from clubledger.operators.checker import CHECKER_RULES, checker_audit, checker_rules
+from tests.test_pages_logs import CLEAN
+
+# Made-up pages, each failing exactly the checker rules listed with it.
+CASES = {
+    "clean": (CLEAN, []),
+    "no alt": (CLEAN.replace('alt=""', ""), ["image-alt"]),
+    "decorative role": (CLEAN.replace('alt=""', 'role="presentation"'), []),
+    "empty button": (CLEAN.replace('<button aria-label="go"></button>', "<button></button>"), ["button-name"]),
+    "empty link": (CLEAN.replace('<a href="/">home</a>', '<a href="/"></a>'), ["link-name"]),
+    "bad lang": (CLEAN.replace('lang="en"', 'lang="english language"'), ["html-lang-valid"]),
+    "no lang": (CLEAN.replace(' lang="en"', ""), ["html-has-lang"]),
+    "no title": (CLEAN.replace("<title>T</title>", ""), ["document-title"]),
+    "no main": (CLEAN.replace("<main>", "<div>").replace("</main>", "</div>"), ["landmark-one-main"]),
+    "no h1": (CLEAN.replace("<h1>A</h1><h2>B</h2>", "<h2>B</h2>"), ["page-has-heading-one"]),
+    "skip": (CLEAN.replace("<h2>B</h2>", "<h4>B</h4>"), ["heading-order"]),
+    "empty heading": (CLEAN.replace("<h2>B</h2>", "<h2> </h2>"), ["empty-heading"]),
+    "frame": (CLEAN.replace("</main>", '<iframe src="x"></iframe></main>'), ["frame-title"]),
+    "titled frame": (CLEAN.replace("</main>", '<iframe src="x" title="map"></iframe></main>'), []),
+    "input image": (CLEAN.replace("</main>", '<input type="image" src="go.png"></main>'), ["input-image-alt"]),
+    "unlabelled": (CLEAN.replace("</main>", '<input type="text" id="q"></main>'), ["label"]),
+    "labelled for": (CLEAN.replace("</main>", '<label for="q">Find</label><input type="text" id="q"></main>'), []),
+    "wrapped": (CLEAN.replace("</main>", "<label>Find <input type=text></label></main>"), []),
+    "bad list": (CLEAN.replace("</main>", "<ul><p>x</p></ul></main>"), ["list"]),
+    "stray li": (CLEAN.replace("</main>", "<div><li>x</li></div></main>"), ["listitem"]),
+    "dup ids": (CLEAN.replace("<h1>A</h1>", '<h1 id="a">A</h1><p id="a">x</p>'), ["duplicate-id"]),
+    "role img": (CLEAN.replace("</main>", '<div role="img"></div></main>'), ["role-img-alt"]),
+    "hidden skip": (CLEAN.replace("<h2>B</h2>", '<h2>B</h2><div style="display:none"><h5>x</h5></div>'), []),
+    "unreadable": ("  ", ["unreadable"]),
+}
+
+
+@pytest.mark.parametrize("case", sorted(CASES))
+def test_checker_rules(case):
+    html, expected = CASES[case]
+    assert checker_rules(html) == expected
+
+
+def test_checker_audit_rows(spark):
+    df = spark.createDataFrame([(i, html) for i, (html, _) in enumerate(CASES.values())], "page_id long, html string")
+    rows = checker_audit(df).collect()
+    expected = {(i, r) for i, (_, rules) in enumerate(CASES.values()) for r in rules}
+    assert {(r.page_id, r.rule) for r in rows} == expected
+    assert all(r.impact == CHECKER_RULES[r.rule][0] for r in rows if r.rule != "unreadable")
