@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from clubledger.operators.loads import LoadRefused, append_rows, fill_defaults
 from clubledger.sources.tables import VENTAS, typed_scan
 
+# The sale batches below are made up for these tests.
 NOW = dt.datetime(2026, 6, 15, 12, 0)
 
 
