@@ -16,22 +16,27 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_batch_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw batch lines in the sales schema: parsed dates, amounts in cents, defaults filled."""
     return B.conform_batch(_raw(spark, data_dir))
 
 
 def sales_batch_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch lines leaving a required sales column NULL."""
     return B.null_violations(_raw(spark, data_dir))
 
 
 def sales_batch_domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch values outside their declared length, precision or date format."""
     return B.domain_violations(_raw(spark, data_dir))
 
 
 def sales_batch_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch ids repeated in the batches or already present in the sales table."""
     return B.key_violations(_raw(spark, data_dir), read_table(spark, data_dir, "ventas"))
 
 
 def compact_datetime_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact yyyyMMdd[ HH:mm:ss] date texts of the batches parsed to timestamps."""
     return B.compact_datetime_parse(_raw(spark, data_dir))
 
 

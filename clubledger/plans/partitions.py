@@ -55,37 +55,45 @@ def _table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_partition_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales table copied into yearly ranges (pn=1..5), read back with pn."""
     return _table(spark, data_dir)
 
 
 def partition_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every yearly range with bounds, row count and folder; empty ranges report 0."""
     return P.partition_distribution(spark, migrate_sales(spark, data_dir), VENTAS.schema)
 
 
 def partition_range_scan(
     spark: SparkSession, data_dir: str, lo: dt.datetime = P.RANGE_SCAN_LO, hi: dt.datetime = P.RANGE_SCAN_HI
 ) -> DataFrame:
+    """Sales in a half-open interval, reading only the ranges that overlap it."""
     path = migrate_sales(spark, data_dir)
     return P.range_scan(spark, path, VENTAS.schema, lo, hi).select(*SCAN_COLUMNS)
 
 
 def partition_year_scan(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
+    """Sales of one calendar year (2026 by default), reading only that year's range."""
     return partition_range_scan(spark, data_dir, dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1))
 
 
 def partition_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every partitioned sale with its range number, by range and then sale time."""
     return P.partition_listing(_table(spark, data_dir).select(*SCAN_COLUMNS))
 
 
 def sales_partition_number(spark: SparkSession, data_dir: str, bounds=P.YEAR_BOUNDS) -> DataFrame:
+    """Each sale's yearly range number under the stored boundaries."""
     return read_table(spark, data_dir, "ventas").select(
         "id", "fecha_venta", P.partition_number("fecha_venta", bounds).alias("pn"))
 
 
 def migration_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each (id, fecha_venta) key of source or copy as same, different, missing or extra."""
     return P.reconcile(read_table(spark, data_dir, "ventas"), _table(spark, data_dir),
                        PRIMARY_KEY, MIGRATED_COLUMNS)
 
 
 def partition_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, active sales and exact amounts per yearly range and status."""
     return P.partition_status_counts(read_table(spark, data_dir, "ventas"))

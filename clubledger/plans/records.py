@@ -10,14 +10,17 @@ from clubledger.sources.tables import read_table
 
 
 def lead_contact_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead names, e-mails and documents normalised so equal contacts compare equal."""
     return leads.lead_contact_normalize(read_table(spark, data_dir, "prospectos"))
 
 
 def duplicate_leads_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads sharing a digits-only document number, with group size and first id."""
     return leads.duplicate_leads_by_document(read_table(spark, data_dir, "prospectos"))
 
 
 def lead_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead records of one person, linked through shared e-mails or documents, transitively."""
     return leads.lead_identity_clusters(read_table(spark, data_dir, "prospectos"))
 
 
@@ -29,22 +32,27 @@ def shared_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_log_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole shared log in append order (run, then sequence number)."""
     return logs.in_append_order(read_table(spark, data_dir, "shared_log"))
 
 
 def log_run_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's log as one text, lines joined by line feeds in append order."""
     return logs.log_run_text(read_table(spark, data_dir, "shared_log"))
 
 
 def log_lines_per_writer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per writer: lines, blank lines, distinct runs and the run range."""
     return logs.log_lines_per_writer(read_table(spark, data_dir, "shared_log"))
 
 
 def queue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per producer stamp: messages logged as sent, as received, and the difference."""
     return logs.queue_reconciliation(read_table(spark, data_dir, "shared_log"))
 
 
 def forecast_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast records: date, both temperature scales and the summary label."""
     return forecasts.forecast_records(read_table(spark, data_dir, "forecasts"))
 
 
@@ -56,20 +64,25 @@ def forecast_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages more than an hour behind something an earlier file held, with how late."""
     return messages.late_messages(read_table(spark, data_dir, "queue_messages"))
 
 
 def producer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each producer's activity sessions, split at pauses longer than a minute."""
     return messages.producer_sessions(read_table(spark, data_dir, "queue_messages"))
 
 
 def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of identical resent messages with their number of copies."""
     return messages.resent_messages(read_table(spark, data_dir, "queue_messages"))
 
 
 def heavy_producers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producer stamps sending at least 5 % of all messages, counted in bounded memory."""
     return messages.heavy_producers(read_table(spark, data_dir, "queue_messages"))
 
 
 def producer_hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per producer stamp and hour, with the mean rate per second."""
     return messages.producer_hourly_rates(read_table(spark, data_dir, "queue_messages"))
