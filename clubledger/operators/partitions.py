@@ -109,20 +109,37 @@ def range_partitioned_write(
     stored = read_layout(spark, path)
     if stored is not None and stored != layout:
         raise ValueError(f"table at {path} is split as {stored}, refusing to append as {layout}")
-    if df.where(F.col(range_key).isNull()).limit(1).count():
-        raise ValueError(f"rows with NULL {range_key} cannot be placed in a range")
+    keys = list(primary_key)
     out = with_range_number(df, range_key, layout.bounds)
     existing = None
     if stored is not None:
-        # The key contains the range key, so only the ranges the batch touches can
-        # hold a clash; the pn list is at most len(bounds) + 1 long.
         existing = read_range_table(spark, path, df.schema)
-        if range_key in primary_key:
+        if range_key in keys:
+            # The key contains the range key, so only the ranges the batch touches can
+            # hold a clash; the pn list is at most len(bounds) + 1 long.
             touched = [r[0] for r in out.select("pn").distinct().collect()]
             existing = existing.where(F.col("pn").isin(touched))
-    dupes = check_primary_key(df, primary_key, existing)
-    if dupes.limit(1).count():
-        raise ValueError(f"batch breaks the key {tuple(primary_key)}, e.g. {dupes.first()}")
+    if range_key in keys:
+        # One aggregation finds NULL range keys (a NULL key group) and repeated keys.
+        groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("batch_rows"))
+        complete = F.lit(True)
+        for c in keys:
+            complete = complete & F.col(c).isNotNull()
+        bad = groups.where(F.col(range_key).isNull() | ((F.col("batch_rows") > 1) & complete)).limit(1).collect()
+        if bad and bad[0][range_key] is None:
+            raise ValueError(f"rows with NULL {range_key} cannot be placed in a range")
+        if bad:
+            raise ValueError(f"batch breaks the key {tuple(keys)}, e.g. {bad[0]}")
+        if existing is not None:
+            clash = existing.select(*keys).join(groups.select(*keys), keys, "left_semi").limit(1).collect()
+            if clash:
+                raise ValueError(f"batch breaks the key {tuple(keys)}, e.g. {clash[0]}")
+    else:
+        if df.where(F.col(range_key).isNull()).limit(1).count():
+            raise ValueError(f"rows with NULL {range_key} cannot be placed in a range")
+        dupes = check_primary_key(df, keys, existing)
+        if dupes.limit(1).count():
+            raise ValueError(f"batch breaks the key {tuple(keys)}, e.g. {dupes.first()}")
     if stored is None:
         _write_layout(spark, path, layout)
     (
