@@ -52,7 +52,8 @@ def load_sales_batches(raw: DataFrame, target_path: str, existing: DataFrame | N
         existing = typed_scan(spark, target_path, VENTAS)
     status, rows = B.checked_load(raw, existing, ("id",))
     status = status.checkpoint()
-    rows.write.mode("append").parquet(target_path)
+    if status.where("accepted").limit(1).count():
+        rows.write.mode("append").parquet(target_path)
     return status
 
 
@@ -71,7 +72,8 @@ def load_partitioned_batches(raw: DataFrame, target_path: str, bounds=P.YEAR_BOU
     existing = P.read_range_table(spark, target_path, VENTAS.schema)
     status, rows = B.checked_load(raw, existing, PRIMARY_KEY)
     status = status.checkpoint()
-    P.range_partitioned_write(rows, target_path, layout.range_key, layout.bounds, layout.primary_key)
+    if status.where("accepted").limit(1).count():
+        P.range_partitioned_write(rows, target_path, layout.range_key, layout.bounds, layout.primary_key)
     return status
 
 
