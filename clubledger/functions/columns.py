@@ -7,9 +7,8 @@ SQL lacks) is an Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
-import sys
-
 import datetime as dt
+import sys
 import unicodedata
 from collections.abc import Sequence
 
