@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubledger.functions.columns import digits_only, nfc, squeeze_spaces
+from clubledger.operators.components import component_labels
 from clubledger.session import ensure_checkpoint_dir
 
 
@@ -63,43 +64,21 @@ SELECT k.documento_norm, k.id, g.group_size, g.first_id FROM k JOIN g USING (doc
 """
 
 
-def connected_components(members: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(members: DataFrame) -> DataFrame:
     """Connected components of records linked through shared keys.
 
     ``members`` holds (id, key) pairs; two ids are linked when they share a key.
     Returns (id, cluster_id) with cluster_id the smallest id of the component,
-    for every id present in ``members``.
-
-    Each round takes, per key, the smallest label of its members, lowers each
-    member's label to it, then jumps every label to its own label's label.
-    Labels only decrease and stay inside the component, so the fixpoint gives
-    each component its smallest id; pointer jumping keeps the round count near
-    logarithmic in the chain length. No pair of records is ever emitted: the
-    work per round is linear in the (id, key) pairs.
+    for every id present in ``members``. Each member is linked to the smallest id
+    of its key, so the links are never more than the (id, key) pairs.
     """
-    spark = members.sparkSession
-    ensure_checkpoint_dir(spark)
-    members = members.select("id", "key").distinct().checkpoint()
-    labels = members.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = members.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
-        lowered = (
-            members.join(key_min, "key").groupBy("id").agg(F.min("kl").alias("kl"))
-            .join(labels, "id")
-            .select("id", F.least("label", "kl").alias("label"))
-        )
-        parent = lowered.select(F.col("id").alias("pid"), F.col("label").alias("plabel"))
-        jumped = (
-            lowered.join(parent, lowered["label"] == parent["pid"], "left")
-            .select("id", F.least("label", F.coalesce("plabel", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if not changed:
-            return labels.withColumnRenamed("label", "cluster_id")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    ensure_checkpoint_dir(members.sparkSession)
+    first = members.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last"))
+    first = first.where("b < last").select("key", "b").checkpoint()
+    links = members.join(first, "key").select(F.col("id").alias("a"), "b")
+    labels = component_labels(links)
+    return members.select("id").distinct().join(labels, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("cluster_id"))
 
 
 def lead_identity_clusters(leads: DataFrame) -> DataFrame:
@@ -115,9 +94,7 @@ def lead_identity_clusters(leads: DataFrame) -> DataFrame:
             F.concat(F.lit("d:"), digits_only("documento")),
         ))).alias("key"),
     )
-    # Only keys held by two or more records can link anything.
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("key")
-    linked = connected_components(keys.join(shared, "key", "left_semi"))
+    linked = connected_components(keys)
     clusters = (
         leads.select("id")
         .join(linked, "id", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,6 +43,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    Cuts the plan like ``checkpoint()`` does, but also drops the constraints that
+    Spark carries over from a checkpointed plan, whose number explodes in loops.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "clubledger", cores: int = 8) -> SparkSession:
     """A local session tuned for small data; clusters configure their own."""
     return (
