@@ -23,7 +23,7 @@ _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(0, 2 ** 31, COORDINATES, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 2 ** 32, COORDINATES, np.uint32)
 _BASE = 0x9E3779B97F4A7C15
-FINGERPRINT = "doc_id long, n_shingles long, same binary, signature binary"
+FINGERPRINT = "doc_id long, text_key long, n_shingles long, same binary, signature binary"
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -79,14 +79,14 @@ def _fingerprints(words: int):
         hasher = ShingleHasher(words)
         for batch in batches:
             sizes, same, signatures = [], [], []
-            for text in batch.column(1).cast(pa.binary()).to_pylist():
+            for text in batch.column(2).cast(pa.binary()).to_pylist():
                 shingles = hasher(text)
                 sizes.append(len(shingles))
                 same.append(xxhash.xxh3_128_digest(shingles.tobytes()))
                 signatures.append(signature(shingles).tobytes() if len(shingles) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()),
-                 pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "same", "signature"])
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(same, pa.binary()),
+                 pa.array(signatures, pa.binary())], ["doc_id", "text_key", "n_shingles", "same", "signature"])
 
     return run
 
@@ -223,15 +223,19 @@ def _confirmed_links(percent: int):
     return run
 
 
+def _text_key() -> F.Column:
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key")
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 85, words: int = 5) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of ``docs``: documents linked by near copies, transitively.
+    """(doc_id, text_key, n_shingles, component_id) of every row of ``docs``: documents linked by near copies, transitively.
 
     A text's set is its distinct runs of ``words`` words (white-space separated,
     A-Z lower-cased), or its whole word sequence if shorter. Two documents are
     linked if their sets' intersection is at least ``percent`` (80 or more) of the
     union. ``component_id`` is the smallest ``doc_id`` that links reach. A NULL, empty
     or blank text has no shingles and is linked with nothing. Rows repeating a
-    ``doc_id`` are compared by their own texts. Rows with a NULL ``doc_id`` take no
+    ``doc_id`` are compared by their own texts; ``text_key``, a hash, tells them apart. Rows with a NULL ``doc_id`` take no
     part and get a NULL component. Other columns are ignored.
 
     Equal sets are one class from the start. Classes are posted under the first
@@ -241,7 +245,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, words: int = 5) ->
     lists and groups are dealt into blocks, and only links that connect something
     new leave a task, so thousands of near copies never become all their pairs.
     """
-    prints = written(docs.select("doc_id", "text").mapInArrow(_fingerprints(words), FINGERPRINT), "near-duplicates")
+    prints = written(docs.select("doc_id", _text_key(), "text").mapInArrow(_fingerprints(words), FINGERPRINT), "near-duplicates")
     classes = written(
         prints.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("same").agg(
             F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")),
@@ -269,4 +273,17 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, words: int = 5) ->
         classes.join(labels, classes["rep"] == labels["id"], "left")
         .select("same", F.coalesce("component", "rep").alias("component_id")), "near-duplicates")
     return prints.join(components, "same", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = 85, words: int = 5) -> DataFrame:
+    """``docs`` with one document of each group of near copies, the one with the smallest ``doc_id``.
+
+    Documents without words and rows with a NULL ``doc_id`` stay. Of rows that repeat
+    both id and text, one stays. All columns pass through.
+    """
+    kept = near_duplicate_groups(docs, percent, words).where("doc_id IS NULL OR doc_id = component_id")
+    kept = kept.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), _text_key())
+    same = rows["id"].eqNullSafe(kept["id"]) & (rows["text_key"] == kept["key"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "text_key"]).select("row.*")

@@ -1,7 +1,7 @@
 import random
 import re
 
-from clubledger.llm.near_duplicates import near_duplicate_groups
+from clubledger.llm.near_duplicates import keep_one_of_each, near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, same string, rep long"
 
@@ -46,11 +46,11 @@ def test_equals_brute_force(spark, monkeypatch):
     df = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA)
     expected = brute_force(rows)
     assert len({c for _, _, c in expected}) < len(rows) - 50
-    assert sorted(map(tuple, near_duplicate_groups(df).collect())) == expected
+    assert sorted(map(tuple, near_duplicate_groups(df).drop("text_key").collect())) == expected
     # The same with lists and groups dealt into many blocks.
     monkeypatch.setattr("clubledger.llm.near_duplicates.BLOCK_ROWS", 5)
     monkeypatch.setattr("clubledger.llm.near_duplicates.BLOCK_SHINGLES", 700)
-    assert sorted(map(tuple, near_duplicate_groups(df).collect())) == expected
+    assert sorted(map(tuple, near_duplicate_groups(df).drop("text_key").collect())) == expected
 
 
 def test_repeated_and_missing_ids_and_no_rows(spark):
@@ -60,3 +60,6 @@ def test_repeated_and_missing_ids_and_no_rows(spark):
     got = sorted(near_duplicate_groups(df).collect(), key=str)
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 5), (5, 5), (5, 5), (5, 5), (9, 5)]
     assert near_duplicate_groups(df.limit(0)).count() == 0
+    kept = keep_one_of_each(df)
+    assert kept.columns == df.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(0, same), (5, same), (5, rows[2][1])])
