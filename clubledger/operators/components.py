@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from clubledger.session import written
 
 
-def _hook_to_smallest(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+LINKS_A_TASK = 250_000
+
+
+def _hook_to_smallest(links: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
     """Each link (a, b) with the smallest neighbour ``m`` of a; and the table of those minimums.
 
     The minimums are written first: both join sides then come straight from
     a shuffle, so adaptive execution can split the links of a hub over many tasks.
     """
-    least = written(links.groupBy("a").agg(F.min("b").alias("m")), "components")
+    least = written(links.groupBy("a").agg(F.min("b").alias("m")).coalesce(parts), "components")
     return links.join(least, "a"), least
 
 
@@ -35,10 +38,10 @@ def component_labels(links: DataFrame) -> DataFrame:
         state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before or not state[0]:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        before = state
+        before, parts = state, -(-state[0] // LINKS_A_TASK)
         both = links.union(links.select("b", "a"))
-        hooked, _ = _hook_to_smallest(both)
-        larger = hooked.where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
-        hooked, least = _hook_to_smallest(written(larger, "components"))
+        hooked, _ = _hook_to_smallest(both, parts)
+        larger = hooked.where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+        hooked, least = _hook_to_smallest(written(larger.coalesce(parts), "components"), parts)
         smaller = hooked.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        links = written(smaller.union(least).distinct(), "components")
+        links = written(smaller.union(least).distinct().coalesce(parts), "components")
