@@ -18,6 +18,7 @@ POSTED = 8  # coordinates under which a document is posted; a pair at 0.85 misse
 MATCHES = 40  # coordinates that a pair must share; one at 0.85 shares fewer about once in a million
 BLOCK_ROWS = 1_000  # signatures compared in one group
 BLOCK_SHINGLES = 1_000_000  # shingles compared in one group
+BROADCAST_ROWS = 500_000  # of about 80 bytes
 
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(0, 2 ** 31, COORDINATES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -261,11 +262,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, words: int = 5) ->
     # Two classes may share a smallest id if rows repeat it, so the set's own key tells them apart.
     members = written(candidates.join(classes, candidates["id"] == classes["rep"]).select(
         F.col("component").alias("candidate"), "rep", "n_shingles", "same"), "near-duplicates")
-    sets = (
-        docs.select("doc_id", "text").join(members, docs["doc_id"] == members["rep"])
-        .select("candidate", "rep", "text", "same")
-        .mapInArrow(_shingle_sets(words), "candidate long, rep long, shingles binary")
-    )
+    # Few members are sent to the texts. Beyond that size, texts and members meet in a shuffle.
+    few = members.count() <= BROADCAST_ROWS
+    texts = docs.select("doc_id", "text").join(F.broadcast(members) if few else members, F.col("doc_id") == F.col("rep"))
+    sets = written(texts.select("candidate", "rep", "text", "same").mapInArrow(
+        _shingle_sets(words), "candidate long, rep long, shingles binary"), "near-duplicates")
     sets = in_blocks(sets, "candidate", "rep", F.length("shingles") / 8, BLOCK_SHINGLES)
     links = grouped(sets, "candidate", "shingles").mapInArrow(_confirmed_links(percent), "a long, b long")
     labels = component_labels(links)
