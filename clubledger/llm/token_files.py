@@ -83,8 +83,8 @@ def read_range(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, star
 class WordMemo(dict):
     """Stretch between spaces and line feeds -> its ids as little-endian 32-bit integers.
 
-    For tokenizers that drop white space: no token reaches across it, so a text's
-    ids are those of its stretches. Frequent stretches come early and are remembered.
+    For tokenizers that drop white space and capitals: no token reaches across
+    space, so a text's ids are those of its stretches. Frequent stretches come early and are remembered.
     """
 
     def __init__(self, tokenizer_json: str, remember: int = 600_000):
@@ -97,7 +97,8 @@ class WordMemo(dict):
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, and DOC_END."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        # A-Z in lower case, as the tokenizer puts them, so that fewer stretches differ
+        words = [(t or "").encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
         new = list({w for line in words for w in line} - self.keys())
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found)}
@@ -175,9 +176,10 @@ def read_token_files(spark: SparkSession, path: str, end: int = 2) -> DataFrame:
                      pa.array([ids[a:b].tobytes() for a, b in zip(starts, stops)], pa.binary())],
                     ["shard", "doc_id", "start", "n_tokens", "ids"])
 
+    # One row per shard, which is one per writing task: small enough to sum in one place and to broadcast.
     files = spark.read.parquet(path)
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = files.groupBy("shard").agg(F.sum("n_tokens").alias("n")).select(
         "shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return files.select(*BLOCK).mapInArrow(run, DOCUMENTS).join(shards, "shard").select(
+    return files.select(*BLOCK).mapInArrow(run, DOCUMENTS).join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
