@@ -11,6 +11,7 @@ A job is any function of ``clubledger.plans`` taking (spark, data_dir). With
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -37,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet files")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--day", type=dt.date.fromisoformat, help="day of a one-day report (yyyy-mm-dd), by default today")
     args = parser.parse_args(argv)
     available = jobs()
     if args.job == "list":
@@ -49,7 +51,9 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"clubledger-{args.job}").getOrCreate()
-    df = available[args.job](spark, args.data_dir)
+    job = available[args.job]
+    options = {"as_of": args.day} if "as_of" in inspect.signature(job).parameters else {}
+    df = job(spark, args.data_dir, **options)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

@@ -56,7 +56,7 @@ def partition_number(ts: Column | str, bounds: Sequence) -> Column:
     return F.when(c.isNotNull(), (F.lit(1) + total).cast("int"))
 
 
-_COMPACT = r"^[0-9]{8}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_COMPACT = r"^[0-9]{8}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def parse_compact_datetime(text: Column | str) -> Column:
@@ -84,6 +84,13 @@ def parse_compact_datetime(text: Column | str) -> Column:
     return F.when(shaped & (second < 60), parsed)
 
 
+def start_of(unit: str, ts: Column | str) -> Column:
+    """The minute or hour that a ``timestamp_ntz`` falls in, as one; the session zone plays no part."""
+    c = _col(ts)
+    minute = F.minute(c) if unit == "minute" else F.lit(0)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.day(c), F.hour(c), minute, F.lit(0).cast(T.DecimalType(16, 6)))
+
+
 def celsius_to_fahrenheit(celsius: Column | str) -> Column:
     """32 + (celsius / 0.5556) truncated toward zero: 5 gives 40, -20 gives -3."""
     c = _col(celsius)

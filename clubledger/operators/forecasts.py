@@ -38,9 +38,7 @@ FROM forecasts
 
 def iso_local_datetime(ts) -> F.Column:
     """``yyyy-MM-ddTHH:mm:ss`` plus ``.fraction`` without trailing zeros when the fraction is not zero."""
-    frac = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    return F.when(F.length(frac) > 0, F.concat(base, F.lit("."), frac)).otherwise(base)
+    return F.replace(ts.cast("string"), F.lit(" "), F.lit("T"))
 
 
 def forecast_json(records: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clubledger.functions.columns import digits_only, nfc, squeeze_spaces
 from clubledger.operators.components import component_labels
-from clubledger.session import ensure_checkpoint_dir
+from clubledger.session import ensure_checkpoint_dir, written
 
 
 def normalized_email(c) -> F.Column:
@@ -45,14 +45,15 @@ FROM prospectos
 def duplicate_leads_by_document(leads: DataFrame) -> DataFrame:
     """Leads whose digits-only document is shared with another lead, with group size and first id.
 
-    Group sizes come from a partial aggregate joined back on the document, so a
-    document held by millions of records never sits in one window partition.
+    Group sizes come from a partial aggregate, written and joined back on the
+    document, so the records of a document held by millions are split over tasks.
     """
     keyed = leads.select("id", digits_only("documento").alias("documento_norm")).where(
         F.col("documento_norm").isNotNull())
     groups = keyed.groupBy("documento_norm").agg(
         F.count(F.lit(1)).alias("group_size"), F.min("id").alias("first_id")
     ).where(F.col("group_size") > 1)
+    groups = written(groups, "shared-documents")
     return keyed.join(groups, "documento_norm").select("documento_norm", "id", "group_size", "first_id")
 
 

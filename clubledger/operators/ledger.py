@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 
 def _keys(df: DataFrame, column: str, alias: str = "k") -> DataFrame:
-    return df.select(F.col(column).alias(alias)).where(F.col(alias).isNotNull()).distinct()
+    """The keys to look up in a semi or anti join, which needs no distinct ones: without an
+    aggregation on this side, adaptive execution can split a hot key of the other."""
+    return df.select(F.col(column).alias(alias)).where(F.col(alias).isNotNull())
 
 
 def unpaid_sales(sales: DataFrame, payments: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clubledger.functions.columns import parse_compact_datetime, utf16_length
-from clubledger.sources.tables import TableSpec
+from clubledger.session import ensure_checkpoint_dir, path_exists
+from clubledger.sources.tables import TableSpec, typed_scan
 
 MAX_MONEY = 10 ** 16  # decimal(18,2) holds absolute values below 10^16
 
@@ -104,9 +105,13 @@ def check_domain(
     for c in compact_dates:
         checks.append(F.when(F.col(c).isNotNull() & parse_compact_datetime(c).isNull(),
                              F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("bad_value"))))
-    return df.select(*id_columns, F.explode(F.array_compact(F.array(*checks))).alias("v")).select(
-        *id_columns, "v.column_name", "v.bad_value"
-    )
+    return _failed(df, id_columns, checks)
+
+
+def _failed(df: DataFrame, id_columns: Sequence[str], checks: list[Column]) -> DataFrame:
+    """One row (ids, column_name, bad_value) for each check that gives a struct; none without checks."""
+    found = F.array_compact(F.array(*checks)).cast("array<struct<column_name:string,bad_value:string>>")
+    return df.select(*id_columns, F.explode(found).alias("v")).select(*id_columns, "v.column_name", "v.bad_value")
 
 
 def decimal_overflows(df: DataFrame, spec: TableSpec, id_columns: Sequence[str]) -> DataFrame:
@@ -117,17 +122,13 @@ def decimal_overflows(df: DataFrame, spec: TableSpec, id_columns: Sequence[str])
             bad = F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()
             checks.append(F.when(bad, F.struct(F.lit(f.name).alias("column_name"),
                                                F.col(f.name).cast("string").alias("bad_value"))))
-    if not checks:
-        return df.select(*id_columns, F.lit(None).cast("string").alias("column_name"),
-                         F.lit(None).cast("string").alias("bad_value")).where(F.lit(False))
-    return df.select(*id_columns, F.explode(F.array_compact(F.array(*checks))).alias("v")).select(
-        *id_columns, "v.column_name", "v.bad_value")
+    return _failed(df, id_columns, checks)
 
 
 class LoadRefused(ValueError):
-    """A batch broke a declared rule; nothing was written."""
+    """A batch broke a declared rule; nothing was written. ``violations`` holds all offending rows by check."""
 
-    def __init__(self, message: str, violations: dict[str, list]):
+    def __init__(self, message: str, violations: dict[str, DataFrame]):
         super().__init__(message)
         self.violations = violations
 
@@ -137,30 +138,29 @@ def append_rows(
     target_path: str,
     spec: TableSpec,
     existing: DataFrame | None = None,
-    sample: int = 20,
 ) -> None:
     """Append ``batch`` to the Parquet table at ``target_path`` if it keeps every declared rule.
 
     Absent columns take their defaults (an explicit NULL stays NULL), then
-    required columns, the key (within the batch and against ``existing``),
-    text lengths and decimal precisions are checked. Any violation raises
-    ``LoadRefused`` with a sample of the offending rows, and nothing is written,
+    required columns, the key (within the batch and against ``existing``, which is
+    the target itself unless given), text lengths and decimal precisions are
+    checked. Any violation raises ``LoadRefused`` and nothing is written,
     as a failed insert leaves its table unchanged. The filled batch is
     checkpointed first, so the rows written are the rows checked, and it is
     written with the declared types.
     """
-    from clubledger.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(batch.sparkSession)
     filled = fill_defaults(batch, spec).select(*spec.columns).checkpoint()
+    if existing is None and path_exists(batch.sparkSession, target_path):
+        existing = typed_scan(batch.sparkSession, target_path, spec)
     ids = list(spec.key) or spec.columns[:1]
     found = {
-        "not_null": check_not_null(filled, spec, ids).limit(sample).collect(),
-        "key": (check_primary_key(filled, spec.key, existing).limit(sample).collect() if spec.key else []),
-        "domain": check_domain(filled, ids, spec.max_lengths).limit(sample).collect()
-        + decimal_overflows(filled, spec, ids).limit(sample).collect(),
+        "not_null": check_not_null(filled, spec, ids),
+        "domain": check_domain(filled, ids, spec.max_lengths).union(decimal_overflows(filled, spec, ids)),
     }
-    found = {k: v for k, v in found.items() if v}
+    if spec.key:
+        found["key"] = check_primary_key(filled, spec.key, existing)
+    found = {k: v for k, v in found.items() if not v.isEmpty()}
     if found:
         raise LoadRefused(f"batch for {spec.name} refused: {', '.join(found)}", found)
     # Every value now fits its declared type, so the casts cannot fail or lose data.

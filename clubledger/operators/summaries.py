@@ -151,16 +151,19 @@ def approx_distinct_leads_per_branch(sales: DataFrame, relative_error: float = 0
 
 
 def sale_amount_quantiles(
-    sales: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 1000
+    sales: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99), k: int = 800
 ) -> DataFrame:
     """Per category id: exact sale count and approximate median, p90 and p99 of amounts.
 
-    ``percentile_approx`` keeps a bounded Greenwald-Khanna summary per group and
-    returns an actual amount whose rank is within n / ``accuracy`` of the exact one.
+    A KLL sketch of whole cents per group holds actual amounts and has a fixed size;
+    with ``k`` = 800 a quantile's rank is within 0.5 % of the exact one nearly always.
     """
-    q = F.percentile_approx("monto", list(quantiles), accuracy)
-    out = sales.groupBy("categoria_id").agg(F.count(F.lit(1)).alias("sales"), q.alias("q"))
-    names = [f"p{int(round(x * 100))}" for x in quantiles]
-    return out.select(
-        "categoria_id", "sales", *[F.col("q")[i].cast("decimal(18,2)").alias(n) for i, n in enumerate(names)]
-    )
+    cents = (F.col("monto") * 100).cast("long")
+    sketch = F.kll_sketch_agg_bigint(cents, F.lit(k))
+    out = sales.groupBy("categoria_id").agg(F.count(F.lit(1)).alias("sales"), F.count("monto").alias("n"), sketch.alias("q"))
+
+    def amount(x: float) -> F.Column:
+        quantile = F.kll_sketch_get_quantile_bigint("q", F.lit(float(x))).cast("decimal(20,0)")
+        return F.when(F.col("n") > 0, (quantile / 100).cast("decimal(18,2)"))
+
+    return out.select("categoria_id", "sales", *[amount(x).alias(f"p{int(round(x * 100))}") for x in quantiles])

@@ -58,9 +58,10 @@ def load_sales_batches(raw: DataFrame, target_path: str, existing: DataFrame | N
 
 
 def checked_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every batch against ``ventas``; accepted rows go to a fresh append folder."""
+    """Load every batch into a fresh copy of ``ventas``, which then holds the old and the accepted sales."""
     target = new_work_dir(spark, "ventas_cargadas")
-    return load_sales_batches(_raw(spark, data_dir), target, existing=read_table(spark, data_dir, "ventas"))
+    read_table(spark, data_dir, "ventas").write.parquet(target)
+    return load_sales_batches(_raw(spark, data_dir), target)
 
 
 def load_partitioned_batches(raw: DataFrame, target_path: str, bounds=P.YEAR_BOUNDS) -> DataFrame:

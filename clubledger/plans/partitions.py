@@ -2,8 +2,8 @@
 
 ``migrate_sales`` copies ``ventas`` into a new range-partitioned table under
 the session's checkpoint folder (a fresh folder per run; the source is never
-touched). The range jobs read that copy; within one Spark application the
-copy is made once per source folder and reused.
+touched). The range jobs read that copy; within one Spark application they
+reuse it as long as the source's files stay the same.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clubledger.operators import partitions as P
 from clubledger.operators import loads
-from clubledger.session import new_work_dir
-from clubledger.sources.tables import VENTAS, read_table
+from clubledger.session import new_work_dir, stored_files
+from clubledger.sources.tables import VENTAS, read_table, table_path
 
 # Columns copied by name into the partitioned table; ``tipo`` is left out and becomes NULL.
 MIGRATED_COLUMNS = (
@@ -25,7 +25,7 @@ MIGRATED_COLUMNS = (
 PRIMARY_KEY = ("id", "fecha_venta")
 SCAN_COLUMNS = ("id", "fecha_venta", "monto", "estado", "pn")
 
-_migrated: dict[tuple[str, str], str] = {}
+_migrated: dict[tuple, str] = {}
 
 
 def insert_select(df: DataFrame, columns=MIGRATED_COLUMNS) -> DataFrame:
@@ -36,10 +36,12 @@ def insert_select(df: DataFrame, columns=MIGRATED_COLUMNS) -> DataFrame:
 def migrate_sales(spark: SparkSession, data_dir: str, bounds=P.YEAR_BOUNDS, reuse: bool = True) -> str:
     """Copy ``ventas`` into a yearly-partitioned table; returns its folder.
 
-    With ``reuse`` the copy made earlier in this application is returned; a job
-    that will append to the copy asks for a fresh one instead.
+    With ``reuse`` a copy made earlier in this application is returned if the
+    source's files have not changed since; a job that will append to the copy
+    asks for a fresh one instead.
     """
-    memo = (spark.sparkContext.applicationId, data_dir.rstrip("/"), tuple(bounds))
+    source = stored_files(spark, table_path(data_dir, "ventas"))
+    memo = (spark.sparkContext.applicationId, source, tuple(bounds))
     if reuse and memo in _migrated:
         return _migrated[memo]
     path = new_work_dir(spark, "ventas_por_anio")
@@ -55,8 +57,8 @@ def _table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_partition_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales table copied into yearly ranges (pn=1..5), read back with pn."""
-    return _table(spark, data_dir)
+    """The sales table copied anew into yearly ranges (pn=1..5), read back with pn."""
+    return P.read_range_table(spark, migrate_sales(spark, data_dir, reuse=False), VENTAS.schema)
 
 
 def partition_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clubledger.operators.loads import LoadRefused, append_rows, fill_defaults
-from clubledger.sources.tables import VENTAS, typed_scan
+from clubledger.sources.tables import PAGOS_CAJA, VENTAS, typed_scan
 
 # The sale batches below are made up for these tests.
 NOW = dt.datetime(2026, 6, 15, 12, 0)
@@ -40,5 +40,17 @@ def test_good_batch_is_appended_and_bad_batches_write_nothing(spark, tmp_path):
     ]
     for rows in bad:
         with pytest.raises(LoadRefused):
-            append_rows(_batch(spark, rows), target, VENTAS, existing=typed_scan(spark, target, VENTAS))
+            append_rows(_batch(spark, rows), target, VENTAS)
     assert typed_scan(spark, target, VENTAS).count() == 2
+
+
+def test_receipts_can_be_appended_and_refusals_name_all_rows(spark, tmp_path):
+    # Made-up receipts.
+    target = str(tmp_path / "pagos_caja")
+    rows = [(i, i, 1, Decimal("5.00"), Decimal("0.00"), Decimal("1.0000"), True) for i in range(30)]
+    receipts = spark.createDataFrame(rows, PAGOS_CAJA.schema)
+    append_rows(receipts, target, PAGOS_CAJA)
+    with pytest.raises(LoadRefused) as refused:
+        append_rows(receipts, target, PAGOS_CAJA)
+    assert refused.value.violations["key"].count() == 30
+    assert typed_scan(spark, target, PAGOS_CAJA).count() == 30

@@ -141,3 +141,14 @@ def test_sessions_survive_hour_edges(spark):
                                "id string, origin string, enqueued_at timestamp_ntz, arrival long, body string")
     got = sorted((r.session_start, r.session_end, r.messages) for r in messages.producer_sessions(df).collect())
     assert got == [(times[0], times[1], 2), (times[2], times[3], 2)]
+
+
+def test_quantiles_are_amounts_of_the_group_to_the_cent(spark):
+    from decimal import Decimal
+
+    amounts = [Decimal("1234567890123456.78"), Decimal("9999999999999999.99"), Decimal("-0.01")]
+    rows = [(1, a) for a in amounts for _ in range(3)] + [(2, None)]
+    got = {r.categoria_id: r for r in summaries.sale_amount_quantiles(
+        spark.createDataFrame(rows, "categoria_id int, monto decimal(18,2)")).collect()}
+    assert (got[1].sales, got[1].p50, got[1].p99) == (9, amounts[0], amounts[1])
+    assert (got[2].sales, got[2].p50) == (1, None)

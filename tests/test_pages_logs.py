@@ -21,6 +21,7 @@ PAGES = {
     12: (CLEAN.replace("</main>", '<div><!DOCTYPE html><html><head></head><body><p>x</body></html></div></main>'), []),
     13: (CLEAN.replace("<h1>A</h1>", "<H1>A</H1><IMG SRC='u.png'><p>open<b>bold"), ["image_alt"]),
     14: (CLEAN.replace('<a href="/">home</a>', '<a href="/"><span style="display:none">x</span></a>'), []),
+    15: (CLEAN.replace("<h2>B</h2>", '<ul><li style="display:none">a<li><img src=x></ul><h2>B</h2>'), ["image_alt"]),
     20: (CLEAN.replace('<a href="/">home</a>', '<a href="/"><script>var x = 1;</script></a>'), ["control_name"]),
     21: (CLEAN.replace('<a href="/">home</a>', '<a>no href</a><a href="/"><img src="i.png" alt=" "></a>'),
          ["control_name"]),
