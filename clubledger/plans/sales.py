@@ -83,8 +83,8 @@ def active_sales_in_status(spark: SparkSession, data_dir: str, statuses=sales.CA
     return sales.active_sales_in_status(_t(spark, data_dir, "ventas"), statuses)
 
 
-def payments_on_day(spark: SparkSession, data_dir: str, as_of: dt.date | None = sales.REPORT_DAY) -> DataFrame:
-    """Payments dated on one calendar day, active or not."""
+def payments_on_day(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Payments dated on one calendar day, today unless given, active or not."""
     return sales.payments_on_day(_t(spark, data_dir, "pago_ventas"), as_of)
 
 
