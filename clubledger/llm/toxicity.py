@@ -22,7 +22,7 @@ NEGATIONS = "not never no isnt arent wasnt dont doesnt didnt nobody without".spl
 REPORTS = "said says called calls wrote claimed reported quoted shouted allegedly".split()
 CLAUSE = re.compile(r"[.,;:!?\n]+")
 #: What the grammar writes, and the weight that a clause of the kind has before any label is seen.
-KINDS = {"insult": 3.0, "aimed insult": 4.0, "denied insult": -0.5, "reported insult": 0.5,
+KINDS = {"insult": 3.5, "aimed insult": 4.0, "denied insult": -0.5, "reported insult": 0.5,
          "threat": 4.0, "denied threat": -0.5, "reported threat": 0.5}
 PRIOR_BIAS = -3.0
 ATTACKS = {"insult", "threatening"}
@@ -111,7 +111,7 @@ class Scorer:
         self.grammar, self.lexicon = attack_grammar(), Lexicon(self.stems)
 
     def clauses(self, text: str | None) -> np.ndarray:
-        """For each kind of attack, the logarithm of one plus the number of clauses that hold it."""
+        """For each kind of attack, the binary logarithm of one plus the number of clauses that hold it."""
         found: Counter = Counter()
         text, symbol = (text or "").lower(), self.lexicon.__getitem__
         if not ATTACKS.isdisjoint(map(symbol, words_of(text))):
@@ -119,7 +119,7 @@ class Scorer:
                 symbols = [symbol(w) or "word" for w in words_of(clause.replace("'", "").replace("’", ""))]
                 if not ATTACKS.isdisjoint(symbols):
                     found.update(set(self.grammar.run(symbols)))
-        return np.log1p([found[kind] for kind in KINDS])
+        return np.log2([1 + found[kind] for kind in KINDS])
 
     def score(self, clauses: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(clauses @ self.weights + self.bias, -40, 40)))
