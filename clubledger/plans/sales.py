@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clubledger.operators import ledger, sales, summaries
-from clubledger.sources.tables import read_table
+from clubledger.sources.tables import VENTAS, read_table, table_path, typed_scan
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,7 +20,7 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def sales_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table under its declared schema; fails on a missing or mistyped column."""
-    return _t(spark, data_dir, "ventas")
+    return typed_scan(spark, table_path(data_dir, "ventas"), VENTAS, widen=False)
 
 
 def cash_sales_report(spark: SparkSession, data_dir: str, as_of: dt.date | None = sales.REPORT_DAY) -> DataFrame:

@@ -165,19 +165,20 @@ def _lossless(stored: T.DataType, declared: T.DataType) -> bool:
     return False
 
 
-def conform_to_spec(df: DataFrame, spec: TableSpec, where: str = "") -> DataFrame:
+def conform_to_spec(df: DataFrame, spec: TableSpec, where: str = "", widen: bool = True) -> DataFrame:
     """Select the declared columns in order with the declared types.
 
     Raises ``ValueError`` when a declared column is missing or stored with a type
     that cannot be widened to the declared one without loss (a double for a
     decimal, text for a timestamp, a timestamp with zone for one without).
+    Without ``widen``, any other type than the declared one is refused.
     """
     stored = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for f in spec.schema.fields:
         if f.name not in stored:
             problems.append(f"{f.name}: missing")
-        elif not _lossless(stored[f.name], f.dataType):
+        elif stored[f.name] != f.dataType and not (widen and _lossless(stored[f.name], f.dataType)):
             problems.append(
                 f"{f.name}: stored {stored[f.name].simpleString()}, declared {f.dataType.simpleString()}"
             )
@@ -191,9 +192,15 @@ def conform_to_spec(df: DataFrame, spec: TableSpec, where: str = "") -> DataFram
     return df.select(*cols)
 
 
-def typed_scan(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read a Parquet table under its declared schema (only footers are read on the driver)."""
-    return conform_to_spec(spark.read.parquet(path), spec, where=path)
+def typed_scan(spark: SparkSession, path: str, spec: TableSpec, widen: bool = True) -> DataFrame:
+    """Read a Parquet table under its declared schema.
+
+    Narrower integers and decimals are widened, and one footer speaks for all files.
+    Without ``widen`` they are refused, and a Spark job compares the column types of
+    every part file: the scan fails if two files store a column differently.
+    """
+    stored = spark.read.option("mergeSchema", not widen).parquet(path)
+    return conform_to_spec(stored, spec, where=path, widen=widen)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -31,3 +31,17 @@ def test_narrow_keys_are_widened(spark, tmp_path):
     narrow = str(tmp_path / "narrow")
     src.withColumn("id", F.col("id").cast("int")).write.parquet(narrow)
     assert typed_scan(spark, narrow, VENTAS).schema == VENTAS.schema
+
+
+def test_strict_scan_refuses_narrow_types_and_one_deviating_part(spark, tmp_path):
+    src = spark.read.parquet(data_dir("sf0.01") + "/ventas.parquet")
+    parts = str(tmp_path / "parts")
+    src.write.parquet(parts)
+    assert typed_scan(spark, parts, VENTAS, widen=False).count() == src.count()
+    narrow = src.withColumn("id", F.col("id").cast("int"))
+    narrow.write.parquet(str(tmp_path / "narrow"))
+    with pytest.raises(ValueError, match="id"):
+        typed_scan(spark, str(tmp_path / "narrow"), VENTAS, widen=False)
+    narrow.limit(5).write.mode("append").parquet(parts)
+    with pytest.raises(Exception, match="(?i)merge|does not fit"):
+        typed_scan(spark, parts, VENTAS, widen=False)
