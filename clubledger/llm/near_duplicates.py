@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,8 +15,8 @@ from clubledger.operators.components import component_labels
 from clubledger.session import written
 
 COORDINATES = 64  # size of a signature
-POSTED = 8  # coordinates under which a document is posted; a pair at 0.85 misses all of them once in four million
-MATCHES = 40  # coordinates that a pair must share; one at 0.85 shares fewer about once in a million
+POSTED = 8  # coordinates under which a document is posted; a pair at 0.85 misses all of them once in four million, at 0.80 once in 400,000
+MISSED = 1 / 200_000  # share of the pairs just similar enough that may match in too few coordinates
 BLOCK_ROWS = 1_000  # signatures compared in one group
 BLOCK_SHINGLES = 1_000_000  # shingles compared in one group
 BROADCAST_ROWS = 500_000  # of about 80 bytes
@@ -75,6 +76,17 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return best
 
 
+def least_matches(percent: int) -> int:
+    """Coordinates that a pair must share to be compared in full: 40 for 85 percent, 36 for 80."""
+    p, n, fewer = percent / 100, 0, 0.0
+    while n < COORDINATES:
+        fewer += math.comb(COORDINATES, n) * p ** n * (1 - p) ** (COORDINATES - n)
+        if fewer > MISSED:
+            break
+        n += 1
+    return n
+
+
 def _fingerprints(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(words)
@@ -167,20 +179,23 @@ def _links(ids: np.ndarray, pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids[at[:, 0]]), pa.array(ids[at[:, 1]])], ["a", "b"])
 
 
-def _candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs posted in one list whose signatures match in enough coordinates.
+def _candidate_links(matches: int):
+    """Pairs posted in one list whose signatures match in at least ``matches`` coordinates.
 
     A pair that shares an earlier posted coordinate is connected in that list, and
     skipped here.
     """
-    for run in _runs(batches):
-        n = run.num_rows
-        values = np.frombuffer(b"".join(run["signature"].to_pylist()), np.uint32).reshape(n, -1)
-        pairs = spanning_links(n, lambda i, rest: (values[rest] == values[i]).sum(axis=1) >= MATCHES)
-        at = run["list"][0].as_py() % POSTED
-        pairs = [(i, j) for i, j in pairs if not (values[i, :at] == values[j, :at]).any()]
-        if pairs:
-            yield _links(run["rep"].to_numpy(), pairs)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _runs(batches):
+            n = group.num_rows
+            values = np.frombuffer(b"".join(group["signature"].to_pylist()), np.uint32).reshape(n, -1)
+            pairs = spanning_links(n, lambda i, rest: (values[rest] == values[i]).sum(axis=1) >= matches)
+            at = group["list"][0].as_py() % POSTED
+            pairs = [(i, j) for i, j in pairs if not (values[i, :at] == values[j, :at]).any()]
+            if pairs:
+                yield _links(group["rep"].to_numpy(), pairs)
+
+    return run
 
 
 def _shingle_sets(words: int):
@@ -257,7 +272,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, words: int = 5) ->
 
     posted = classes.select("rep", "signature").mapInArrow(_postings, "list long, rep long, signature binary")
     posted = in_blocks(posted, "list", "rep", F.lit(1), BLOCK_ROWS)
-    candidates = component_labels(grouped(posted, "list", "signature").mapInArrow(_candidate_links, "a long, b long"))
+    candidates = component_labels(grouped(posted, "list", "signature").mapInArrow(
+        _candidate_links(least_matches(percent)), "a long, b long"))
     candidates = candidates.union(candidates.select("component", "component").distinct())
     # Two classes may share a smallest id if rows repeat it, so the set's own key tells them apart.
     members = written(candidates.join(classes, candidates["id"] == classes["rep"]).select(

@@ -28,8 +28,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return near_duplicates.keep_one_of_each(docs)
+    """One document of each group of near copies, linked from a similarity of 0.8 on."""
+    return near_duplicates.keep_one_of_each(docs, percent=80)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
