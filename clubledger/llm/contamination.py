@@ -89,13 +89,14 @@ def benchmark_segments(benchmark: DataFrame, window: int) -> DataFrame:
     return benchmark.select(F.col("item_id").cast("string"), "text").mapInArrow(run, "item string, words array<binary>")
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_words: int = 200_000) -> DataFrame:
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_words: int = 200_000,
+                   short_items: bool = True) -> DataFrame:
     """``docs`` plus ``n_words``, ``hits`` (ranges of hit words) and ``items`` (item ids as sorted strings).
 
     Words are runs of digits, letters and characters beyond ASCII, with A-Z in
     lower case. A window is ``window`` consecutive words of an item, or all words of
-    a shorter item; items without words have none. Every word inside an occurrence
-    of a window is hit. A NULL text has no words and no hits. Items with a NULL id
+    a shorter item (none without ``short_items``); items without words have none. Every
+    word inside an occurrence of a window is hit. A NULL text has no words and no hits. Items with a NULL id
     count for hits but are not listed. Rows are independent, so repeated rows give
     repeated results. Columns already named like a result are replaced.
 
@@ -104,6 +105,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, bloc
     pass over the documents, with results merged per row.
     """
     segments = benchmark_segments(benchmark, window)
+    if not short_items:
+        segments = segments.where(F.size("words") >= window)
     total = segments.agg(F.sum(F.size("words"))).first()[0] or 0
     blocks = -(-total // block_words) or 1
     part = F.pmod(F.xxhash64("item", "words"), F.lit(blocks))

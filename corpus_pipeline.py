@@ -33,8 +33,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    found = contamination.benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents that hold no ten words in a row of a benchmark item.
+
+    Shorter items do not count: one of a common word or two would remove most documents.
+    """
+    found = contamination.benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), short_items=False)
     return found.where(F.size("hits") == 0).select(docs.columns)
 
 

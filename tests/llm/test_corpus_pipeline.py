@@ -10,3 +10,11 @@ def test_near_copies_count_from_a_similarity_of_four_fifths(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.without_near_copies(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [0, 901]
+
+
+def test_short_benchmark_items_remove_no_documents(spark, tmp_path):
+    # Made-up items: ten words, and one common word.
+    item = "which of these ten words comes last in this item"
+    spark.createDataFrame([(1, item), (2, "The")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, f"So {item}?"), (2, "the weather is fine")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path)).collect()] == [2]
