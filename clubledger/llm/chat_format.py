@@ -23,7 +23,8 @@ class Template:
     """A black box that renders turns to text.
 
     ``lookback`` is the number of earlier turns that may change how a turn is
-    rendered, or None if all may. With a number, conversations are rendered in
+    rendered, or None if all may. Changes to earlier output are seen as far back as
+    that, so 0 sees none. With a number, conversations are rendered in
     time and memory that grow with their length only; without one, in time that
     grows with its square.
     """
@@ -62,7 +63,7 @@ def parse_inst(segment: str) -> Turn:
     return "user" if mark == "INST" else unescape(mark[1:]), unescape(text)
 
 
-INST = Template(render_inst, lookback=0)
+INST = Template(render_inst, lookback=1)  # turns stand alone; one is kept to see that earlier output stays
 
 
 def _shared(a: str, b: str) -> int:
