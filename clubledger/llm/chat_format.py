@@ -95,7 +95,7 @@ class Renderer:
         if self.template.lookback is None:
             self.output = output
         else:
-            self.turns = self.turns[len(self.turns) - self.template.lookback:] if self.template.lookback else []
+            self.turns = self.turns[-self.template.lookback:] if self.template.lookback else []
             self.output = self.template.render(self.turns)
         return segment, rewrites
 
