@@ -84,6 +84,7 @@ class WordMemo(dict):
 
     For tokenizers that drop white space and capitals: no token reaches across
     space, so a text's ids are those of its stretches. Frequent stretches come early and are remembered.
+    Texts that may hold the string of an added token, which has an id of its own, are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str, remember: int = 600_000):
@@ -91,20 +92,24 @@ class WordMemo(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # the strings of special tokens are ordinary text here
+        self.added = [t.content.encode().lower().decode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remember = remember
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, and DOC_END."""
+        last = np.array([DOC_END], "<u4").tobytes()
         # A-Z in lower case, as the tokenizer puts them, so that fewer stretches differ
-        words = [(t or "").encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
+        lower = [(t or "").encode().lower().decode() for t in texts]
+        whole = {i: np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4").tobytes()
+                 for i, t in enumerate(lower) if any(a in t for a in self.added)}
+        words = [[] if i in whole else t.replace("\n", " ").split(" ") for i, t in enumerate(lower)]
         new = list({w for line in words for w in line} - self.keys())
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found)}
         if len(self) < self.remember:
             self.update(ids)
-        last = np.array([DOC_END], "<u4").tobytes()
-        return [b"".join([self.get(w) if w in self else ids[w] for w in line]) + last for line in words]
+        return [whole.get(i, b"") + b"".join([self.get(w) if w in self else ids[w] for w in line]) + last
+                for i, line in enumerate(words)]
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, block_tokens: int = 1_000_000) -> None:

@@ -91,8 +91,8 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark):
 def test_token_files_hold_all_ids_in_order(spark, tmp_path):
     path = f"{TOKENIZERS}/word_bpe_49k.json"
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    rows = [(i * 7 % 31, t) for i, t in enumerate(ODD + ["the same words " * 900, "De De De De De " * 50])]
+    marked = "One<|startoftext|>two <|ENDOFTEXT|> three"  # made up
+    rows = [(i * 7 % 31, t) for i, t in enumerate(ODD + ["the same words " * 900, "De De De De De " * 50, marked])]
     token_files.write_token_files(table(spark, rows), path, str(tmp_path / "ids"), block_tokens=500)
     got = sorted(token_files.read_token_files(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)
     start = 0
