@@ -91,25 +91,31 @@ def reliable_contexts(seen: DataFrame, rounds: int = 3, support: int = 5, confid
     """(context, kind): contexts that nearly always stand before identifiers of one kind.
 
     ``seen`` holds (context, value, kind), kind NULL for what is not yet known. A
-    context trusts a kind as far as the values after it do; an unknown value trusts a
-    kind as far as its contexts do on average. Seeds keep full trust. After some
-    ``rounds`` the trust settles, and contexts with ``support`` distinct seeds and enough
-    ``confidence`` stay.
+    context trusts a kind as far as the values after it do on average; known values,
+    the seeds, have full trust. Contexts with ``support`` distinct values of enough
+    ``confidence``, and as much trust themselves, are reliable. Each of the ``rounds``
+    passes their trust on to the unknown values after them, which can make further
+    contexts reliable. Other contexts pass nothing on, so none is trusted for values
+    that only it vouches for. A value after reliable contexts of two kinds stays unknown.
     """
     edges = written(seen.where("context <> ''").groupBy("context", "value").agg(F.max("kind").alias("seed")), "contexts")
-    seeds = edges.where("seed IS NOT NULL").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("trust"))
+    seeds = edges.where("seed IS NOT NULL").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("trust")).distinct()
     totals = edges.groupBy("context").agg(F.count(F.lit(1)).alias("n"))
-    values = seeds.distinct()
+    values, reliable = seeds, None
     for _ in range(rounds):
-        scores = written(
+        scores = (
             edges.join(values, "value").groupBy("context", "kind").agg(
-                F.sum("trust").alias("trust"), F.count_if(F.col("seed") == F.col("kind")).alias("seeds"))
-            .join(totals, "context").select("context", "kind", "seeds", (F.col("trust") / F.col("n")).alias("trust"))
-            .where("seeds > 0"), "contexts")
-        guesses = edges.where("seed IS NULL").join(scores, "context").groupBy("value", "kind").agg(
-            F.avg(scores["trust"]).alias("trust"))
-        values = seeds.distinct().union(guesses)
-    return scores.where((F.col("seeds") >= support) & (F.col("trust") >= confidence)).select("context", "kind")
+                F.sum("trust").alias("trust"), F.count_if(F.col("trust") >= confidence).alias("sure"))
+            .where(F.col("sure") >= support).join(totals, "context")
+            .select("context", "kind", F.round(F.col("trust") / F.col("n"), 9).alias("trust")).where(F.col("trust") >= confidence))
+        if reliable is not None:
+            scores = reliable.union(scores.join(reliable, "context", "left_anti"))
+        reliable = written(scores, "contexts")
+        found = edges.where("seed IS NULL").join(reliable, "context").groupBy("value").agg(
+            F.min("kind").alias("kind"), F.max("kind").alias("other"), F.avg("trust").alias("trust"))
+        found = found.where("kind = other").select("value", "kind", "trust")
+        values = seeds.union(found.join(seeds, "value", "left_anti"))
+    return reliable.select("context", "kind")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

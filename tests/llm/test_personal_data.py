@@ -1,6 +1,6 @@
 import re
 
-from clubledger.llm.personal_data import BASE, find_personal_data
+from clubledger.llm.personal_data import BASE, find_personal_data, reliable_contexts
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -49,3 +49,12 @@ def test_contexts_of_known_entities_find_unknown_ones(spark):
     got = {r.doc_id: [tuple(s) for s in r.spans] for r in find_personal_data(df).collect()}
     assert got[0] == [("secret", 14, 46)] and got[50] == [("secret", 15, 25)] and got[None] == []
     assert find_personal_data(df.limit(0)).count() == 0
+
+
+def test_contexts_need_other_evidence_than_their_own_values(spark):
+    # Made-up values: "mixed" has 5 known ones of 12; "next" has none, but holds values found after "pure".
+    rows = [("mixed", i, "card" if i < 5 else None) for i in range(12)]
+    rows += [("pure", 100 + i, "secret" if i < 24 else None) for i in range(30)]
+    rows += [("next", i, None) for i in range(124, 130)] + [("other", i, None) for i in range(124, 140)]
+    seen = spark.createDataFrame(rows, "context string, value long, kind string")
+    assert sorted(map(tuple, reliable_contexts(seen, confidence=0.8).collect())) == [("next", "secret"), ("pure", "secret")]
