@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubledger.llm import (
+    alignment,
     byte_bpe,
     chat_format,
     contamination,
+    language,
     near_duplicates,
     personal_data,
     quality,
@@ -23,7 +25,7 @@ from clubledger.llm import (
     toxicity,
     vector_search,
 )
-from clubledger.session import new_work_dir
+from clubledger.session import new_work_dir, written
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,3 +114,22 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | No
     coded = byte_bpe.encode_and_decode(table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
     return coded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in each document, and how usual that is."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_tokens(table(spark, data_dir, "documents").select("doc_id", "text"),
+                                     os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    kept = written(aligned.select("doc_id", "n_a", "n_b", "n_groups", "links", "times", digest.alias("groups_sha256")), "aligned")
+    return alignment.rate_links(kept).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from those of three quarters of the ids."""
+    docs = table(spark, data_dir, "documents")
+    trees = language.learn_languages(docs.where(fold(4) != 2))
+    return language.name_languages(docs.select("doc_id", "text"), trees).select(
+        "doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
