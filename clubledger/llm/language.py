@@ -193,7 +193,8 @@ def learn_languages(docs: DataFrame, most: int = 1_000, most_grams: int = 400_00
     """
     known = docs.select("doc_id", "lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
-    drawn = known.join(sizes, "lang").where(
+    # one row per language, of which the trees hold far more
+    drawn = known.join(F.broadcast(sizes), "lang").where(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < F.lit(most * float(1 << 20)) / F.col("rows"))
     counts = drawn.select("lang", "text").mapInArrow(_gram_counts, "lang string, gram long, n long")
     rows = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram", "lang").limit(most_grams)
