@@ -104,3 +104,53 @@ def lead_identity_clusters(leads: DataFrame) -> DataFrame:
     )
     sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return clusters.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
+
+
+def master_leads(leads: DataFrame) -> DataFrame:
+    """(id, master_id) of every lead: the smallest id among the leads with the same document digits.
+
+    A lead without a digit in its document is its own master. Masters come from a partial aggregate that is written
+    and joined back, so a document that very many leads share is spread over tasks.
+    """
+    keyed = leads.select("id", digits_only("documento").alias("digits"))
+    masters = written(keyed.where("digits IS NOT NULL").groupBy("digits").agg(
+        F.min("id").alias("master_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "masters")
+    return keyed.join(masters, "digits", "left").select("id", F.coalesce("master_id", "id").alias("master_id"))
+
+
+def point_to_masters(sales: DataFrame, masters: DataFrame) -> DataFrame:
+    """``sales`` with each known ``prospecto_id`` replaced by its master; NULL and unknown ones stay."""
+    moved = masters.where("id != master_id").select(F.col("id").alias("prospecto_id"), "master_id")
+    return sales.join(moved, "prospecto_id", "left").withColumn(
+        "prospecto_id", F.coalesce("master_id", "prospecto_id")).select(sales.columns)
+
+
+def merge_leads(leads: DataFrame, masters: DataFrame, sales: DataFrame) -> DataFrame:
+    """One row per master lead, with how many records it merges and the ``sales`` that point to it.
+
+    Name, document, e-mail and phone each come from the smallest id of the group that
+    has one which is not blank, unchanged. The merged lead is active if any of its records is.
+    """
+    def first_filled(column: str) -> F.Column:
+        filled = F.when(F.trim(column) != "", F.struct("id", column))
+        return F.min(filled)[column].alias(column)
+
+    merged = leads.join(masters, "id").groupBy(F.col("master_id")).agg(
+        *map(first_filled, ("nombre", "apellido", "documento", "email", "celular")),
+        F.max("active").alias("active"), F.count(F.lit(1)).alias("merged")).withColumnRenamed("master_id", "id")
+    sold = sales.groupBy(F.col("prospecto_id").alias("id")).agg(F.count(F.lit(1)).alias("sales"))
+    return merged.join(sold, "id", "left").withColumn("sales", F.coalesce("sales", F.lit(0)))
+
+
+LEAD_MASTER_MERGE_SQL = """
+WITH k AS (SELECT *, coalesce(nullif(regexp_replace(documento, '[^0-9]', '', 'g'), ''), 'lead ' || id) AS k FROM prospectos),
+m AS (SELECT id AS lead_id, min(id) OVER (PARTITION BY k) AS master_id FROM k),
+s AS (SELECT master_id AS id, count(*) AS sales FROM ventas JOIN m ON prospecto_id = lead_id GROUP BY 1)
+SELECT min(k.id) AS id, arg_min(nombre, k.id) FILTER (trim(nombre, ' ') <> '') AS nombre,
+       arg_min(apellido, k.id) FILTER (trim(apellido, ' ') <> '') AS apellido,
+       arg_min(documento, k.id) FILTER (trim(documento, ' ') <> '') AS documento,
+       arg_min(email, k.id) FILTER (trim(email, ' ') <> '') AS email,
+       arg_min(celular, k.id) FILTER (trim(celular, ' ') <> '') AS celular,
+       bool_or(active) AS active, count(*) AS merged, coalesce(any_value(sales), 0) AS sales
+FROM k JOIN m ON k.id = lead_id LEFT JOIN s ON s.id = master_id GROUP BY k
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,13 +97,19 @@ _SENT = r"^\[Producer:[0-9]+\] sent message ([^ ]+)\z"
 _RECEIVED = r"^\[Consumer:[0-9]+\] received message ([^ ]+)\z"
 
 
-def queue_reconciliation(log: DataFrame) -> DataFrame:
-    """Per producer stamp: messages the log says were sent, received, and the difference."""
+def queue_events(log: DataFrame) -> DataFrame:
+    """(run_id, seq, sent_stamp, received_stamp) of every line; both stamps are NULL where it is no queue event."""
     text = F.regexp_replace("line", r"^\s+|\s+$", "")
-    events = log.select(
+    return log.select(
+        "run_id", "seq",
         F.when(text.rlike(_SENT), F.regexp_extract(text, _SENT, 1)).alias("sent_stamp"),
         F.when(text.rlike(_RECEIVED), F.regexp_extract(text, _RECEIVED, 1)).alias("received_stamp"),
-    ).where(F.col("sent_stamp").isNotNull() | F.col("received_stamp").isNotNull())
+    )
+
+
+def queue_reconciliation(log: DataFrame) -> DataFrame:
+    """Per producer stamp: messages the log says were sent, received, and the difference."""
+    events = queue_events(log).where(F.col("sent_stamp").isNotNull() | F.col("received_stamp").isNotNull())
     return (
         events.select(
             F.coalesce("sent_stamp", "received_stamp").alias("stamp"),
@@ -127,3 +133,42 @@ e AS (
 SELECT stamp, sum(s)::BIGINT AS sent, sum(r)::BIGINT AS received, (sum(s) - sum(r))::BIGINT AS missing
 FROM e GROUP BY stamp
 """
+
+
+def queue_backlog_by_run(log: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """Per run: messages sent and received, the largest backlog with its first ``seq``, and the final one.
+
+    The backlog at a ``seq`` is what was sent less what was received up to and with it. A run is cut into
+    blocks of ``block`` consecutive numbers, each summed up in its own task; only
+    one row per block is then put in order, so a run of any length is spread over the cluster.
+    """
+    steps = queue_events(log).groupBy("run_id", "seq").agg(
+        F.count("sent_stamp").alias("sent"), F.count("received_stamp").alias("received"))
+    steps = steps.withColumns({"block": F.floor(F.col("seq") / block), "step": F.col("sent") - F.col("received")})
+    within = Window.partitionBy("run_id", "block").orderBy("seq")
+    # the largest backlog comes first, then the smallest number
+    peak = F.max(F.struct("height", (-F.col("seq")).alias("before"))).alias("peak")
+    blocks = steps.withColumn("height", F.sum("step").over(within)).groupBy("run_id", "block").agg(
+        F.sum("sent").alias("sent"), F.sum("received").alias("received"), peak)
+    earlier = Window.partitionBy("run_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.col("sent") - F.col("received")).over(earlier), F.lit(0))
+    runs = blocks.withColumn("start", start).groupBy("run_id").agg(
+        F.sum("sent").alias("sent"), F.sum("received").alias("received"),
+        F.max(F.struct((F.col("start") + F.col("peak.height")).alias("height"), "peak.before")).alias("peak"))
+    return runs.select(
+        "run_id", "sent", "received", F.greatest("peak.height", F.lit(0)).alias("peak_backlog"),
+        F.when(F.col("peak.height") > 0, -F.col("peak.before")).alias("peak_seq"),
+        (F.col("sent") - F.col("received")).alias("final_backlog"))
+
+
+QUEUE_BACKLOG_BY_RUN_SQL = r"""
+WITH t AS (SELECT run_id, seq, trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS l FROM shared_log),
+e AS (SELECT run_id, seq, sum(regexp_full_match(l, '\[Producer:[0-9]+\] sent message [^ ]+')::INT)::BIGINT AS s,
+             sum(regexp_full_match(l, '\[Consumer:[0-9]+\] received message [^ ]+')::INT)::BIGINT AS r FROM t GROUP BY ALL),
+b AS (SELECT *, sum(s - r) OVER (PARTITION BY run_id ORDER BY seq) AS backlog FROM e),
+p AS (SELECT run_id, sum(s)::BIGINT AS sent, sum(r)::BIGINT AS received, greatest(max(backlog), 0)::BIGINT AS peak FROM b GROUP BY 1)
+SELECT run_id, sent, received, peak AS peak_backlog,
+       (SELECT min(seq) FROM b WHERE b.run_id = p.run_id AND b.backlog = p.peak AND p.peak > 0) AS peak_seq,
+       sent - received AS final_backlog
+FROM p
+"""

@@ -6,7 +6,8 @@ column into ``pn=<n>`` directories, with ``pn = 1 + the number of boundaries
 key column, the boundaries and the primary key are stored beside the data in
 ``_layout`` (a hidden folder the Parquet reader skips), and every writer and
 reader takes them from there: pruning with other boundaries than the ones the
-data was written with would silently lose rows.
+data was written with would silently lose rows. A new layout is appended as one
+more line and the highest version counts, so a reader sees the old or the new one.
 
 Spark cannot know that ``pn`` derives from the date, so range reads add a
 ``pn`` predicate next to the date predicate; that predicate is what fills the
@@ -19,9 +20,9 @@ import bisect
 import datetime as dt
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,24 +40,24 @@ YEAR_BOUNDS = (
 
 @dataclass(frozen=True)
 class Layout:
-    """How a range-partitioned table is split."""
+    """How a range-partitioned table is split, and which of its stored rows count."""
 
     range_key: str
     bounds: tuple[dt.datetime, ...]
     primary_key: tuple[str, ...]
+    live_from: dt.datetime | None = field(default=None, compare=False)  # older rows belong to an archive
+    settled: bool = field(default=True, compare=False)  # False while copies may lie in a range that is not theirs
+    version: int = field(default=1, compare=False)
 
     def to_json(self) -> str:
-        return json.dumps(
-            {"range_key": self.range_key,
-             "bounds": [b.isoformat(sep=" ") for b in self.bounds],
-             "primary_key": list(self.primary_key)}
-        )
+        return json.dumps(asdict(self), default=lambda b: b.isoformat(sep=" "))
 
     @staticmethod
     def from_json(text: str) -> "Layout":
         d = json.loads(text)
-        return Layout(d["range_key"], tuple(dt.datetime.fromisoformat(b) for b in d["bounds"]),
-                      tuple(d["primary_key"]))
+        live_from = d.get("live_from")
+        return Layout(**d | {"bounds": tuple(map(dt.datetime.fromisoformat, d["bounds"])), "primary_key": tuple(d["primary_key"]),
+                             "live_from": live_from and dt.datetime.fromisoformat(live_from)})
 
     def range_of(self, value: dt.datetime) -> int:
         return 1 + bisect.bisect_right(self.bounds, value)
@@ -75,13 +76,14 @@ def read_layout(spark: SparkSession, path: str) -> Layout | None:
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return None
-    row = spark.read.text(f"{path}/_layout").first()
-    return Layout.from_json(row[0])
+    lines = spark.read.text(f"{path}/_layout").collect()
+    return max((Layout.from_json(r.value) for r in lines), key=lambda x: x.version, default=None)
 
 
-def _write_layout(spark: SparkSession, path: str, layout: Layout) -> None:
+def write_layout(spark: SparkSession, path: str, layout: Layout) -> None:
+    """Store a layout; it takes effect at once if its version is the highest."""
     spark.createDataFrame([(layout.to_json(),)], "value string").coalesce(1).write.mode(
-        "overwrite").text(f"{path}/_layout")
+        "append").text(f"{path}/_layout")
 
 
 def with_range_number(df: DataFrame, range_key: str, bounds: Sequence[dt.datetime]) -> DataFrame:
@@ -98,8 +100,8 @@ def range_partitioned_write(
     """Append ``df`` to the range-partitioned table at ``path``.
 
     Refuses (``ValueError``) when the table was written with other boundaries or
-    key, when a row has a NULL range key, or when a primary key repeats inside
-    the batch or already exists in the table; in those cases nothing is written.
+    key, when a row has a NULL range key or is old enough for the table's archive, or when a
+    primary key repeats inside the batch or already exists in the table; in those cases nothing is written.
     The batch should be deterministic or persisted, so the checked rows are the
     written rows. A ``rebalance`` on ``pn`` lets adaptive execution split a
     large range over many tasks instead of one task per range.
@@ -113,6 +115,8 @@ def range_partitioned_write(
     out = with_range_number(df, range_key, layout.bounds)
     existing = None
     if stored is not None:
+        if stored.live_from and out.where(F.col(range_key) < ts_literal(stored.live_from)).limit(1).count():
+            raise ValueError(f"rows before {stored.live_from} belong to the archive of {path}")
         existing = read_range_table(spark, path, df.schema)
         if range_key in keys:
             # The key contains the range key, so only the ranges the batch touches can
@@ -141,7 +145,7 @@ def range_partitioned_write(
         if dupes.limit(1).count():
             raise ValueError(f"batch breaks the key {tuple(keys)}, e.g. {dupes.first()}")
     if stored is None:
-        _write_layout(spark, path, layout)
+        write_layout(spark, path, layout)
     (
         out.hint("rebalance", "pn")
         .sortWithinPartitions("pn", range_key)
@@ -152,12 +156,26 @@ def range_partitioned_write(
 
 
 def read_range_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows of the table with their ``pn``; an empty table reads as empty, not as an error."""
+    """All rows that count with their ``pn``; an empty table reads as empty, not as an error."""
+    stored, layout = read_stored_rows(spark, path, schema), read_layout(spark, path)
+    return stored.where(counts_in(layout)) if layout and (layout.live_from or not layout.settled) else stored
+
+
+def read_stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every row in the table's files, copies that do not count included."""
     fields = [f for f in schema.fields if f.name != "pn"]
     full = T.StructType(fields + [T.StructField("pn", T.IntegerType(), True)])
     return spark.read.schema(full).parquet(path)
 
 
+def counts_in(layout: Layout) -> Column:
+    """Whether a stored row counts: it lies in the range that the layout gives it, and no archive has it."""
+    right = F.lit(True) if layout.settled else partition_number(layout.range_key, layout.bounds) == F.col("pn")
+    if layout.live_from:
+        right &= (F.col("pn") >= layout.range_of(layout.live_from)) & (F.col(layout.range_key) >= ts_literal(layout.live_from))
+    return right
+
+
 def range_scan(
     spark: SparkSession,
     path: str,
@@ -297,3 +315,9 @@ SELECT id, fecha_venta, monto, estado, CAST({_PN_SQL} AS INTEGER) AS pn FROM ven
 """
 
 MIGRATION_RECONCILIATION_SQL = "SELECT id, fecha_venta, 'same' AS status FROM ventas"
+
+PARTITION_YEAR_ROLLOVER_SQL = f"""
+SELECT id, fecha_venta, monto, estado, CAST({_PN_SQL} + (fecha_venta >= TIMESTAMP '2028-01-01')::INT AS INTEGER) AS pn,
+       fecha_venta < TIMESTAMP '2027-01-01' AS archived
+FROM ventas
+"""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clubledger.operators import partitions as P
-from clubledger.operators import loads
+from clubledger.operators import loads, range_upkeep
 from clubledger.session import new_work_dir, stored_files
 from clubledger.sources.tables import VENTAS, read_table, table_path
 
@@ -44,14 +44,19 @@ def migrate_sales(spark: SparkSession, data_dir: str, bounds=P.YEAR_BOUNDS, reus
     memo = (spark.sparkContext.applicationId, source, tuple(bounds))
     if reuse and memo in _migrated:
         return _migrated[memo]
-    path = new_work_dir(spark, "ventas_por_anio")
-    P.range_partitioned_write(insert_select(read_table(spark, data_dir, "ventas")), path,
-                              "fecha_venta", bounds, PRIMARY_KEY)
+    path = write_partitioned_sales(read_table(spark, data_dir, "ventas"), bounds)
     if reuse:
         _migrated[memo] = path
     return path
 
 
+def write_partitioned_sales(sales: DataFrame, bounds=P.YEAR_BOUNDS) -> str:
+    """Write ``sales`` to a new partitioned table; returns its folder."""
+    path = new_work_dir(sales.sparkSession, "ventas_por_anio")
+    P.range_partitioned_write(insert_select(sales), path, "fecha_venta", bounds, PRIMARY_KEY)
+    return path
+
+
 def _table(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.read_range_table(spark, migrate_sales(spark, data_dir), VENTAS.schema)
 
@@ -99,3 +104,15 @@ def migration_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, active sales and exact amounts per yearly range and status."""
     return P.partition_status_counts(read_table(spark, data_dir, "ventas"))
+
+
+def partition_year_rollover(spark: SparkSession, data_dir: str, year: int = 2027) -> DataFrame:
+    """Sales after the partitioned table was turned over to ``year``, and whether the archive has them."""
+    live, archive = migrate_sales(spark, data_dir, reuse=False), new_work_dir(spark, "ventas_archivo")
+    range_upkeep.roll_over_year(spark, live, archive, VENTAS.schema, year)
+    return range_upkeep.read_with_archive(spark, live, archive, VENTAS.schema).select(*SCAN_COLUMNS, "archived")
+
+
+def sync_partitioned_sales(sales: DataFrame, path: str) -> DataFrame:
+    """Bring the partitioned copy at ``path`` up to date with ``sales``; one row per sale says what changed."""
+    return range_upkeep.sync_range_table(insert_select(sales), path)

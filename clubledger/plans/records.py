@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clubledger.operators import forecasts, leads, logs, messages
-from clubledger.session import new_work_dir
+from clubledger.session import new_work_dir, written
 from clubledger.sources.tables import read_table
 
 
@@ -24,6 +24,17 @@ def lead_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return leads.lead_identity_clusters(read_table(spark, data_dir, "prospectos"))
 
 
+def lead_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads that share a document merged into one, after writing every lead's master and the sales that point to it.
+
+    The two tables are written to fresh folders; the source tables stay as they are.
+    """
+    source = read_table(spark, data_dir, "prospectos")
+    masters = written(leads.master_leads(source), "lead-masters")
+    sales = written(leads.point_to_masters(read_table(spark, data_dir, "ventas"), masters), "ventas-by-master")
+    return leads.merge_leads(source, masters, sales)
+
+
 def shared_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every writer's lines to a fresh shared log, one folder per writer, and read it back."""
     log_path = new_work_dir(spark, "shared_log")
@@ -51,6 +62,11 @@ def queue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.queue_reconciliation(read_table(spark, data_dir, "shared_log"))
 
 
+def queue_backlog_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run of the shared log: how many messages were waiting at most, when, and at the end."""
+    return logs.queue_backlog_by_run(read_table(spark, data_dir, "shared_log"))
+
+
 def forecast_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast records: date, both temperature scales and the summary label."""
     return forecasts.forecast_records(read_table(spark, data_dir, "forecasts"))

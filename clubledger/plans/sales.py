@@ -7,10 +7,14 @@ Each function reads the tables it needs with their declared schemas from
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clubledger.operators import ledger, sales, summaries
+from clubledger.session import new_work_dir
 from clubledger.sources.tables import VENTAS, read_table, table_path, typed_scan
 
 
@@ -23,7 +27,7 @@ def sales_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_scan(spark, table_path(data_dir, "ventas"), VENTAS, widen=False)
 
 
-def cash_sales_report(spark: SparkSession, data_dir: str, as_of: dt.date | None = sales.REPORT_DAY) -> DataFrame:
+def cash_sales_report(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """One day's cash-paid sales with their lead, payments and receipts, latest sale first.
 
     Active sales in status 3 or 7, their lead, the day's active payments and
@@ -38,6 +42,28 @@ def cash_sales_report(spark: SparkSession, data_dir: str, as_of: dt.date | None
     )
 
 
+def daily_cash_report_publish(
+    spark: SparkSession, data_dir: str, days: Sequence[dt.date] | str = (), store: str | None = None
+) -> DataFrame:
+    """Put the cash sales report of ``days`` into ``store`` and return all that it holds.
+
+    Days that are named are replaced, others stay. ``days`` is a list of dates, or 'all' for every day with an active payment; without
+    it, today is published, fixed once per run. Without ``store`` a new one is made.
+    """
+    tables = [_t(spark, data_dir, name) for name in ("ventas", "prospectos", "pago_ventas", "pagos_caja")]
+    store = store or new_work_dir(spark, "cash_reports")
+    if days == "all":
+        paid = tables[2].where("active").select(F.to_date("fecha_pago").alias("day")).distinct()
+        days = [r.day for r in paid.collect()]  # one row per calendar day
+        report = sales.cash_report_of_days(*tables, None)
+    else:
+        days = list(days) or [spark.sql("SELECT current_date()").first()[0]]
+        report = sales.cash_report_of_days(*tables, days)
+    sales.publish_days(report, store, days)
+    schema = StructType([*report.schema.fields[1:], report.schema["report_day"]])
+    return spark.read.schema(schema).parquet(store).select(report.columns)
+
+
 def cash_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cash report for every payment day at once, with the report day, for backfills."""
     return sales.cash_sales_history(
@@ -68,7 +94,7 @@ def sales_with_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_with_leads(_t(spark, data_dir, "ventas"), _t(spark, data_dir, "prospectos"))
 
 
-def day_payments_of_sales(spark: SparkSession, data_dir: str, as_of: dt.date | None = sales.REPORT_DAY) -> DataFrame:
+def day_payments_of_sales(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Sales joined to their active payments of one day, whatever the sale's own date."""
     return sales.day_payments_of_sales(_t(spark, data_dir, "ventas"), _t(spark, data_dir, "pago_ventas"), as_of)
 
