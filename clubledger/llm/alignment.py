@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clubledger.llm.words import byte_level_letters
 from clubledger.session import written
 
 #: A space after a visible character. No token of either kind reaches from before such a space to behind it.
@@ -54,7 +55,7 @@ class Aligner(dict):
 
         self.a, self.b, self.remember = Tokenizer.from_str(a), sentencepiece.SentencePieceProcessor(model_proto=b), remember
         self.a.encode_special_tokens = True
-        letters = {c: i for i, c in enumerate(_byte_level_letters())}
+        letters = {c: i for i, c in enumerate(byte_level_letters())}
         self.bytes_a = {i: bytes(letters.get(c, 0) for c in t) for t, i in self.a.get_vocab().items()}
         self.bytes_b = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
@@ -112,12 +113,6 @@ class Aligner(dict):
         return pa.StructArray.from_arrays([*columns, *lists], ["n_a", "n_b", "n_groups", "groups", "links", "times"])
 
 
-def _byte_level_letters() -> list[str]:
-    """The letter that byte-level tokenizer files write for each byte: itself if it prints, else the next from U+0100 on."""
-    prints = [33 <= b <= 126 or 161 <= b <= 172 or 174 <= b for b in range(256)]
-    return [chr(b) if prints[b] else chr(0x100 + b - sum(prints[:b])) for b in range(256)]
-
-
 def _split(ids: list[int], groups: np.ndarray) -> Iterator[list[str]]:
     """The decimal ids of each group."""
     names, begin = list(map(str, ids)), 0

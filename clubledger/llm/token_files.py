@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,38 +14,56 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clubledger.llm.words import byte_level_letters
+
 BLOCK = {
     "shard": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "doc_ids": pa.list_(pa.int64()),
     "begins": pa.list_(pa.int64()), "symbols": pa.binary(), "rules": pa.binary(), "lengths": pa.binary()}
 DOCUMENTS = "shard long, doc_id long, start long, n_tokens long, ids binary"
 FIRST_RULE = 1 << 20  # symbols from here on stand for rules; token ids are below
+#: Stretches whose letters the tokenizer takes as they are once in lower case, and the pieces that it splits them into.
+PLAIN = re.compile("[!-~\u00c0-\u00ff]*").fullmatch
+PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+").findall
+MARKS = re.compile("[\u0300-\u036f]").search
 DOC_END = FIRST_RULE - 1  # stands for the end id after a document, which its text may hold as well
 
 
-def compress(ids: np.ndarray, least: int = 16, rounds: int = 24) -> tuple[np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
     """Re-Pair: (symbols, rules). Rule i, a pair of earlier symbols, is what symbol FIRST_RULE + i stands for.
 
-    Each round replaces the most frequent pair and those at least a quarter as
+    Each round replaces the most frequent pair and those about a quarter as
     frequent, overlapping ones from left to right, until no pair occurs ``least`` times.
     No pair holds the end of a document, so each document begins at a symbol.
     """
     symbols, rules = ids.astype(np.uint64), []
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        inside = pairs[(symbols[:-1] != DOC_END) & (symbols[1:] != DOC_END)]
-        found, counts = np.unique(inside, return_counts=True)
-        if not len(found) or counts.max() < least:
+        # pairs are counted in rough bins first, and exactly only in the full ones
+        bins = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int32)
+        ends = np.flatnonzero(symbols == DOC_END)
+        bins[ends[ends < len(bins)]] = bins[ends[ends > 0] - 1] = 1 << 18
+        sizes = np.bincount(bins, minlength=(1 << 18) + 1)
+        sizes[-1] = 0
+        enough = max(least, int(sizes.max()) // 4)
+        while True:
+            likely = np.flatnonzero((sizes >= enough)[bins])
+            found, counts = np.unique(pairs[likely], return_counts=True)
+            chosen = found[counts >= enough]
+            if len(chosen) or enough == least:
+                break
+            enough = max(least, enough // 4)
+        if not len(chosen):
             break
-        chosen = found[counts >= max(least, counts.max() // 4)]
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hits = np.flatnonzero(chosen[at] == pairs)
+        at = np.minimum(np.searchsorted(chosen, pairs[likely]), len(chosen) - 1)
+        same = chosen[at] == pairs[likely]
+        hits, at = likely[same], at[same]
         starts_run = np.diff(hits, prepend=-2) > 1
         run_start = hits[np.maximum.accumulate(np.where(starts_run, np.arange(len(hits)), 0))]
-        hits = hits[(hits - run_start) % 2 == 0]
-        symbols[hits] = (FIRST_RULE + len(rules) + at[hits]).astype(np.uint64)
-        symbols = np.delete(symbols, hits + 1)
+        first = (hits - run_start) % 2 == 0
+        symbols[hits[first]] = (FIRST_RULE + len(rules) + at[first]).astype(np.uint64)
+        kept = np.ones(len(symbols), bool)
+        kept[hits[first] + 1] = False
+        symbols = symbols[kept]
         rules += [(int(p >> np.uint64(32)), int(p & np.uint64(0xFFFFFFFF))) for p in chosen]
     return symbols.astype("<u4"), np.array(rules, "<u4").reshape(-1, 2)
 
@@ -82,8 +103,9 @@ def read_range(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, star
 class WordMemo(dict):
     """Stretch between spaces and line feeds -> its ids as little-endian 32-bit integers.
 
-    For tokenizers that drop white space and capitals: no token reaches across
-    space, so a text's ids are those of its stretches. Frequent stretches come early and are remembered.
+    For tokenizers that drop white space and capitals and split words from digits and marks: no token
+    reaches across space, so a text's ids are those of its stretches. Frequent stretches come
+    early and are remembered, and so are their pieces. The library's own model encodes each new piece.
     Texts that may hold the string of an added token, which has an id of its own, are encoded whole.
     """
 
@@ -93,7 +115,27 @@ class WordMemo(dict):
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.added = [t.content.encode().lower().decode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.remember = remember
+        self.remember, self.pieces = remember, {}
+        self.letters = dict(enumerate(byte_level_letters()))
+
+    def _piece(self, piece: str) -> bytes:
+        mapped = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+        ids = array("I", [t.id for t in self.tokenizer.model.tokenize(mapped)]).tobytes()
+        if len(self.pieces) < self.remember:
+            self.pieces[piece] = ids
+        return ids
+
+    def _stretches(self, new: list[str]) -> dict[str, bytes]:
+        """The ids of stretches that were not met before."""
+        ids, other = {}, []
+        for stretch in new:
+            if PLAIN(stretch):
+                found = PIECES(stretch.lower())
+                ids[stretch] = b"".join([self.pieces.get(p) or self._piece(p) for p in found])
+            else:
+                other.append(stretch)
+        encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        return ids | {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(other, encoded)}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text, and DOC_END."""
@@ -102,14 +144,16 @@ class WordMemo(dict):
         lower = [(t or "").encode().lower().decode() for t in texts]
         whole = {i: np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4").tobytes()
                  for i, t in enumerate(lower) if any(a in t for a in self.added)}
-        words = [[] if i in whole else t.replace("\n", " ").split(" ") for i, t in enumerate(lower)]
-        new = list({w for line in words for w in line} - self.keys())
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, found)}
+        # a capital and an accent after it may stay two characters where the small letter joins with the accent
+        words = [[] if i in whole else (t if t.isascii() or not MARKS(t) else texts[i]).replace("\n", " ").split(" ")
+                 for i, t in enumerate(lower)]
+        ids = dict.fromkeys(chain.from_iterable(words))  # a small table for these texts
+        ids |= zip(ids, map(self.get, ids))
+        new = self._stretches([w for w, known in ids.items() if known is None])
+        ids |= new
         if len(self) < self.remember:
-            self.update(ids)
-        return [whole.get(i, b"") + b"".join([self.get(w) if w in self else ids[w] for w in line]) + last
-                for i, line in enumerate(words)]
+            self.update(new)
+        return [whole.get(i, b"") + b"".join(map(ids.__getitem__, line)) + last for i, line in enumerate(words)]
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, block_tokens: int = 1_000_000) -> None:
