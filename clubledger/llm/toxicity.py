@@ -9,10 +9,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubledger.llm.words import words_of
+from clubledger.session import written
 
 # Words that begin, aim, deny or report an attack. Insults are learned on top of these.
 INSULTS = "idiot moron loser scum trash stupid pathetic worthless disgusting clown imbecile dumb fool coward pig".split()
@@ -21,10 +23,14 @@ TARGETS = "you your yours u he him she her they them".split()
 NEGATIONS = "not never no isnt arent wasnt dont doesnt didnt nobody without".split()
 REPORTS = "said says called calls wrote claimed reported quoted shouted allegedly".split()
 CLAUSE = re.compile(r"[.,;:!?\n]+")
-#: What the grammar writes, and the weight that a clause of the kind has before any label is seen.
-KINDS = {"insult": 3.5, "aimed insult": 4.0, "denied insult": -0.5, "reported insult": 0.5,
-         "threat": 4.0, "denied threat": -0.5, "reported threat": 0.5}
-PRIOR_BIAS = -3.0
+#: What decides a score, and which clauses of the grammar count for it. All attacks share one weight; aimed ones add to it.
+FEATURES = {"attack": ["insult", "aimed insult", "threat"], "aimed": ["aimed insult", "threat"],
+            "denied": ["denied insult", "denied threat"], "reported": ["reported insult", "reported threat"]}
+#: The weights before any label is seen, the bias last, and what they may not fall below or rise above.
+PRIOR = np.array([3.5, 0.5, -0.5, 0.5, -3.0])
+LOWEST = np.array([0.0, 0.5, -np.inf, -np.inf, -np.inf])
+HIGHEST = np.array([np.inf, np.inf, 0.0, 0.5, -1.0])
+COPY_MARKS = 8  # smallest word hashes by which copies of a text are known
 ATTACKS = {"insult", "threatening"}
 STEM = range(3, 11)  # bytes of a learned stem
 
@@ -104,14 +110,13 @@ class Scorer:
     """The grammar with its lexicon and learned weights."""
 
     stems: frozenset[bytes] = frozenset()
-    weights: np.ndarray = field(default_factory=lambda: np.array(list(KINDS.values())))
-    bias: float = PRIOR_BIAS
+    weights: np.ndarray = field(default_factory=PRIOR.copy)
 
     def __post_init__(self):
         self.grammar, self.lexicon = attack_grammar(), Lexicon(self.stems)
 
     def clauses(self, text: str | None) -> np.ndarray:
-        """For each kind of attack, the binary logarithm of one plus the number of clauses that hold it."""
+        """For each feature, the binary logarithm of one plus the number of clauses that count for it."""
         found: Counter = Counter()
         text, symbol = (text or "").lower(), self.lexicon.__getitem__
         if not ATTACKS.isdisjoint(map(symbol, words_of(text))):
@@ -119,10 +124,10 @@ class Scorer:
                 symbols = [symbol(w) or "word" for w in words_of(clause.replace("'", "").replace("’", ""))]
                 if not ATTACKS.isdisjoint(symbols):
                     found.update(set(self.grammar.run(symbols)))
-        return np.log2([1 + found[kind] for kind in KINDS])
+        return np.log2([1 + sum(found[kind] for kind in kinds) for kinds in FEATURES.values()])
 
     def score(self, clauses: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(clauses @ self.weights + self.bias, -40, 40)))
+        return 1 / (1 + np.exp(-np.clip(clauses @ self.weights[:-1] + self.weights[-1], -40, 40)))
 
 
 def stems_of(text: str | None) -> set[bytes]:
@@ -142,10 +147,27 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["stem", "toxic", "clean"])
 
 
+def copy_marks(text: str | None) -> list[int]:
+    """The smallest hash of the text's words under several seeds. Near copies share most of them."""
+    words = set(words_of(text)) or {b""}
+    return [min(xxhash.xxh3_64_intdigest(w, seed) for w in words) for seed in range(COPY_MARKS)]
+
+
+def without_copies(rows: list) -> list:
+    """``rows``, which have their ``marks``, without those that share half of them with one before."""
+    kept, seen = [], {}
+    for row in rows:
+        marks = list(enumerate(row.marks))
+        if max(Counter(seen[m] for m in marks if m in seen).values(), default=0) < COPY_MARKS / 2:
+            kept.append(row)
+            seen.update({m: len(kept) for m in marks if m not in seen})
+    return kept
+
+
 def learn_stems(sample: DataFrame, least: int = 3, purity: float = 0.95) -> frozenset[bytes]:
     """Word stems that mark toxic texts of ``sample`` (text, toxic), as few as explain them.
 
-    A stem must stand in ``least`` toxic texts, with at most 1 - ``purity`` of its texts
+    A stem must stand in ``least`` toxic texts that are no copies of each other, with at most 1 - ``purity`` of its texts
     clean. Of those, the one found in most texts not yet explained is taken, again and
     again. So the words that a text happens to share with its copies are not taken
     for insults: the insult that explains more texts comes first.
@@ -156,10 +178,14 @@ def learn_stems(sample: DataFrame, least: int = 3, purity: float = 0.95) -> froz
         (F.col("toxic") >= least) & (F.col("clean") <= (1 - purity) * (F.col("toxic") + F.col("clean")))).collect()}
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array([list(stems_of(t) & pure) for t in texts.to_pylist()], pa.list_(pa.binary()))
-
-    marked = sample.where("toxic").select(F.arrow_udf(run, "array<binary>")("text").alias("stems"))
-    left = [set(map(bytes, r.stems)) for r in marked.collect()]
+        texts = texts.to_pylist()
+        return pa.StructArray.from_arrays(
+            [pa.array([sorted(stems_of(t) & pure) for t in texts], pa.list_(pa.binary())),
+             pa.array([[m >> 1 for m in copy_marks(t)] for t in texts], pa.list_(pa.int64()))], ["stems", "marks"])
+
+    marked = sample.where("toxic").select(F.arrow_udf(run, "struct<stems:array<binary>,marks:array<long>>")("text").alias("x"))
+    rows = marked.select("x.*").collect()
+    left = [set(map(bytes, r.stems)) for r in without_copies(sorted(rows, key=lambda r: r.marks))]
     chosen = set()
     while True:
         covers = Counter(stem for stems in left for stem in stems)
@@ -170,18 +196,21 @@ def learn_stems(sample: DataFrame, least: int = 3, purity: float = 0.95) -> froz
         left = [stems for stems in left if best not in stems]
 
 
-def fit_weights(clauses: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    """Logistic weights of the clause kinds, drawn towards the prior weights where labels say little."""
+def fit_weights(clauses: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic weights of the features, drawn towards the prior ones where labels say little, and kept in their bounds.
+
+    So however the labels fall, an aimed insult or a threat weighs more than a lone insult, and one denied or
+    reported never makes a text toxic.
+    """
     rows = np.column_stack([clauses, np.ones(len(clauses))])
-    prior = np.array([*KINDS.values(), PRIOR_BIAS])
-    weights = prior.copy()
-    for _ in range(30):
+    weights = PRIOR.copy()
+    for _ in range(60):
         p = 1 / (1 + np.exp(-np.clip(rows @ weights, -40, 40)))
-        slope = rows.T @ (toxic - p) - 0.5 * (weights - prior)
-        curve = (rows * (p * (1 - p))[:, None]).T @ rows + 0.5 * np.eye(len(prior))
+        slope = rows.T @ (toxic - p) - 0.5 * (weights - PRIOR)
+        curve = (rows * (p * (1 - p))[:, None]).T @ rows + 0.5 * np.eye(len(PRIOR))
         step = np.linalg.solve(curve, slope)
-        weights = weights + step / max(1.0, np.linalg.norm(step))
-    return weights[:-1], float(weights[-1])
+        weights = np.clip(weights + step / max(1.0, np.linalg.norm(step)), LOWEST, HIGHEST)
+    return weights
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> Scorer:
@@ -193,7 +222,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> Sc
     drawn = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(
         "doc_id", (F.col("toxic") > 0).alias("toxic")).dropDuplicates(["doc_id"])
     drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+    # one row per id, written because it is read three times
+    sample = written(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"]).select(
+        "text", "toxic"), "toxicity-sample")
     scorer = Scorer(learn_stems(sample))
 
     def run(texts: pa.Array) -> pa.Array:
@@ -201,7 +232,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> Sc
 
     rows = sample.select("toxic", F.arrow_udf(run, "array<double>")("text").alias("clauses")).collect()
     if rows:
-        scorer.weights, scorer.bias = fit_weights(
+        scorer.weights = fit_weights(
             np.array([r.clauses for r in rows]), np.array([r.toxic for r in rows], float))
     return scorer
 
@@ -214,7 +245,7 @@ def score_toxicity(docs: DataFrame, scorer: Scorer) -> DataFrame:
     named ``score`` is replaced.
     """
     def run(texts: pa.Array) -> pa.Array:
-        clauses = np.array([scorer.clauses(t) for t in texts.to_pylist()]).reshape(-1, len(KINDS))
+        clauses = np.array([scorer.clauses(t) for t in texts.to_pylist()]).reshape(-1, len(FEATURES))
         return pa.array(scorer.score(clauses), pa.float64())
 
     names = [c for c in docs.columns if c != "score"]

@@ -18,7 +18,17 @@ def test_quality_of_held_out_documents(spark):
 
 def test_toxicity_of_held_out_documents(spark):
     accuracy = _held_out_accuracy(spark, toxicity_scores(spark, data_dir("sf0.1")), "toxic")
-    assert accuracy[0] > 0.99 and accuracy[1] > 0.7
+    assert accuracy[0] > 0.99 and accuracy[1] >= 0.8
+
+
+def test_learned_weights_keep_attacks_above_reports(spark):
+    read = lambda name: spark.read.parquet(f"{data_dir('sf0.01')}/{name}.parquet")
+    scorer = toxicity.learn_toxicity(read("documents"), read("labels"))
+    score = lambda text: float(scorer.score(scorer.clauses(text)))
+    # Sentences made up for this test.
+    alone = score("idiot")
+    assert all(score(t) > max(0.5, alone) for t in ("You are an idiot", "I will kill you", "They are so stupid"))
+    assert all(score(t) < 0.5 for t in ("She is not an idiot", "He said they are an idiot", "I will not kill you", "A fine day"))
 
 
 def test_scores_without_labels_and_with_odd_rows(spark):
