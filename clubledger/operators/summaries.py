@@ -8,11 +8,14 @@ distinct counts, Greenwald-Khanna for quantiles) keep memory per group fixed.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+REGISTERS = 14  # binary logarithm of the registers of a lead sketch, 16 KB at most
+
 
 def _zero():
     return F.lit(0).cast("decimal(28,2)")
@@ -137,18 +140,47 @@ WHERE NOT EXISTS (SELECT 1 FROM ventas s WHERE s.prospecto_id = l.id)
 """
 
 
-def approx_distinct_leads_per_branch(sales: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per branch: exact sale count and a HyperLogLog++ estimate of distinct leads.
+def approx_distinct_leads_per_branch(sales: DataFrame) -> DataFrame:
+    """Per branch: exact sale count and a HyperLogLog estimate of distinct leads.
 
-    ``relative_error`` 0.01 gives 2^14 registers per group, a fixed size however
-    many leads a branch has, and keeps the estimate well within 5 %.
+    The sketch counts few leads exactly and grows to 2^14 registers at most, however
+    many leads a branch has, which keeps the estimate well within 5 %.
     """
     return sales.groupBy("sede_id").agg(
         F.count(F.lit(1)).alias("sales"),
-        F.approx_count_distinct("prospecto_id", relative_error).cast("long").alias("approx_leads"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("prospecto_id", F.lit(REGISTERS))).alias("approx_leads"),
     )
 
 
+def daily_lead_summaries(sales: DataFrame) -> DataFrame:
+    """(day, sales, leads): per day of sale the exact number of sales and a sketch of their leads, of bounded size."""
+    return sales.groupBy(F.to_date("fecha_venta").alias("day")).agg(
+        F.count(F.lit(1)).alias("sales"), F.hll_sketch_agg("prospecto_id", F.lit(REGISTERS)).alias("leads"))
+
+
+def distinct_leads_over_periods(days: DataFrame, periods: Sequence[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """(period, from_day, to_day, sales, approx_leads) from daily summaries alone.
+
+    The periods are every month ('month') and year ('year') with a sale and the whole time ('all'), or
+    ``periods`` ('range'), first and last day included, of which those without sales are left out.
+    """
+    def period(name: str, first, last) -> F.Column:
+        return F.struct(F.lit(name).alias("period"), F.lit(first).cast("date").alias("from_day"), F.lit(last).cast("date").alias("to_day"))
+
+    if periods is None:
+        year = F.trunc("day", "year")
+        own = F.array(period("month", F.trunc("day", "month"), F.last_day("day")),
+                      period("year", year, F.date_sub(F.add_months(year, 12), 1)), period("all", None, None))
+    else:
+        own = F.filter(F.array(*(period("range", a, b) for a, b in periods)),
+                       lambda p: F.col("day").between(p["from_day"], p["to_day"]))
+    merged = days.withColumn("p", F.explode(own)).groupBy("p").agg(
+        F.min("day").alias("first"), F.max("day").alias("last"), F.sum("sales").alias("sales"),
+        F.hll_sketch_estimate(F.hll_union_agg("leads")).alias("approx_leads"))
+    return merged.select("p.period", F.coalesce("p.from_day", "first").alias("from_day"),
+                         F.coalesce("p.to_day", "last").alias("to_day"), "sales", "approx_leads")
+
+
 
 def sale_amount_quantiles(
     sales: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99), k: int = 800

@@ -11,9 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from clubledger.operators import ledger, sales, summaries
+from clubledger.operators import daily, ledger, sales, summaries
 from clubledger.session import new_work_dir
 from clubledger.sources.tables import VENTAS, read_table, table_path, typed_scan
 
@@ -59,9 +58,26 @@ def daily_cash_report_publish(
     else:
         days = list(days) or [spark.sql("SELECT current_date()").first()[0]]
         report = sales.cash_report_of_days(*tables, days)
-    sales.publish_days(report, store, days)
-    schema = StructType([*report.schema.fields[1:], report.schema["report_day"]])
-    return spark.read.schema(schema).parquet(store).select(report.columns)
+    daily.replace_days(report, store, days, "report_day")
+    return daily.read_days(spark, store, report.schema, "report_day")
+
+
+def distinct_leads_over_periods(
+    spark: SparkSession, data_dir: str, periods: Sequence[tuple[dt.date, dt.date]] | None = None, store: str | None = None
+) -> DataFrame:
+    """Sales and roughly how many different leads bought in every month, year and overall, or in ``periods``.
+
+    Answered from one small summary per day, kept in ``store`` or else in a new folder.
+    """
+    store = store or new_work_dir(spark, "daily_leads")
+    summaries_of_days = summaries.daily_lead_summaries(_t(spark, data_dir, "ventas"))
+    daily.replace_days(summaries_of_days, store, (), "day")
+    return summaries.distinct_leads_over_periods(daily.read_days(spark, store, summaries_of_days.schema, "day"), periods)
+
+
+def cash_receipts_converted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active cash-desk receipt in the home currency, at the rate in force when it was paid."""
+    return sales.cash_receipts_converted(_t(spark, data_dir, "pagos_caja"), _t(spark, data_dir, "pago_ventas"))
 
 
 def cash_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:

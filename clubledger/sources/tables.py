@@ -11,11 +11,14 @@ being coerced. Money stays decimal throughout.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clubledger.session import stored_files
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -196,10 +199,14 @@ def typed_scan(spark: SparkSession, path: str, spec: TableSpec, widen: bool = Tr
     """Read a Parquet table under its declared schema.
 
     Narrower integers and decimals are widened, and one footer speaks for all files.
-    Without ``widen`` they are refused, and a Spark job compares the column types of
-    every part file: the scan fails if two files store a column differently.
+    Without ``widen`` they are refused, and every part file must hold all declared
+    columns with their types: a file that lacks one fails the scan instead of reading as NULL.
     """
-    stored = spark.read.option("mergeSchema", not widen).parquet(path)
+    if not widen:
+        files = [name for name, size, _ in stored_files(spark, path) if size and not name.rsplit("/", 1)[-1].startswith(("_", "."))]
+        with ThreadPool(16) as pool:  # each reads one footer
+            pool.map(lambda f: conform_to_spec(spark.read.parquet(f), spec, where=f, widen=False), files)
+    stored = spark.read.parquet(path)
     return conform_to_spec(stored, spec, where=path, widen=widen)
 
 

@@ -4,9 +4,9 @@ from collections import defaultdict
 import pytest
 
 from clubledger.__main__ import job_options
-from clubledger.operators import leads, logs, sales
+from clubledger.operators import daily, leads, logs, summaries
 from clubledger.plans import sales as sales_jobs
-from clubledger.sources.tables import PROSPECTOS
+from clubledger.sources.tables import PROSPECTOS, read_table
 from tests.conftest import data_dir
 
 
@@ -58,7 +58,7 @@ def test_publishing_a_day_replaces_only_that_day(spark, tmp_path):
     now = {day: sorted(p.name for p in (tmp_path / f"store/report_day={day}").glob("*.parquet")) for day in days}
     assert [day for day in days if now[day] != kept[day]] == [days[3]]
     # a day whose rows are gone from the sources ends empty
-    sales.publish_days(everything.where("false"), store, [days[0], dt.date(1999, 1, 1)])
+    daily.replace_days(everything.where("false"), store, [days[0], dt.date(1999, 1, 1)], "report_day")
     left = sales_jobs.daily_cash_report_publish(spark, folder, [dt.date(1999, 1, 1)], store)
     assert sorted(map(repr, left.collect())) == sorted(r for r in rows if repr(days[0]) not in r.split("venta_id")[0])
 
@@ -71,3 +71,21 @@ def test_days_come_from_the_command_line():
     assert job_options(sales_jobs.cash_sales_report, None, None) == {}
     with pytest.raises(SystemExit):
         job_options(sales_jobs.unpaid_sales, ["2026-03-04"], None)
+
+
+def test_estimates_stay_close_for_many_small_branches(spark):
+    # Made-up sales: 20,000 branches with 15 leads each.
+    sales = spark.range(300_000).selectExpr("id AS prospecto_id", "cast(id % 20000 AS int) AS sede_id")
+    rows = summaries.approx_distinct_leads_per_branch(sales)
+    assert rows.where("abs(approx_leads - 15) > 0.75").count() == 0
+
+
+def test_leads_over_periods_stay_close_to_exact_counts(spark):
+    folder = data_dir("sf0.1")
+    sales = read_table(spark, folder, "ventas").selectExpr("to_date(fecha_venta) AS day", "prospecto_id").toPandas()
+    out = sales_jobs.distinct_leads_over_periods(spark, folder).collect()
+    assert {r.period for r in out} == {"month", "year", "all"} and sum(r.sales for r in out) == 3 * len(sales)
+    some = [(dt.date(2024, 2, 20), dt.date(2024, 3, 1)), (dt.date(2024, 2, 28), dt.date(2026, 1, 1))]
+    for r in [*out, *sales_jobs.distinct_leads_over_periods(spark, folder, some).collect()]:
+        own = sales[(sales.day >= r.from_day) & (sales.day <= r.to_day)]
+        assert r.sales == len(own) and abs(r.approx_leads - own.prospecto_id.nunique()) <= 0.05 * own.prospecto_id.nunique()

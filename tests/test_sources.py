@@ -43,5 +43,13 @@ def test_strict_scan_refuses_narrow_types_and_one_deviating_part(spark, tmp_path
     with pytest.raises(ValueError, match="id"):
         typed_scan(spark, str(tmp_path / "narrow"), VENTAS, widen=False)
     narrow.limit(5).write.mode("append").parquet(parts)
-    with pytest.raises(Exception, match="(?i)merge|does not fit"):
+    with pytest.raises(ValueError, match="does not fit"):
         typed_scan(spark, parts, VENTAS, widen=False)
+
+
+def test_strict_scan_refuses_a_column_that_one_part_lacks(spark, tmp_path):
+    src = spark.read.parquet(data_dir("sf0.01") + "/ventas.parquet")
+    src.write.parquet(str(tmp_path / "parts"))
+    src.drop("tipo").limit(5).write.mode("append").parquet(str(tmp_path / "parts"))
+    with pytest.raises(ValueError, match="tipo: missing"):
+        typed_scan(spark, str(tmp_path / "parts"), VENTAS, widen=False)
