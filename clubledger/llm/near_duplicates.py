@@ -299,8 +299,9 @@ def keep_one_of_each(docs: DataFrame, percent: int = 85, words: int = 5) -> Data
     Documents without words and rows with a NULL ``doc_id`` stay. Of rows that repeat
     both id and text, one stays. All columns pass through.
     """
-    kept = near_duplicate_groups(docs, percent, words).where("doc_id IS NULL OR doc_id = component_id")
+    kept = near_duplicate_groups(docs, percent, words).where("doc_id = component_id")
     kept = kept.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), _text_key())
-    same = rows["id"].eqNullSafe(kept["id"]) & (rows["text_key"] == kept["key"])
-    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "text_key"]).select("row.*")
+    same = (rows["id"] == kept["id"]) & (rows["text_key"] == kept["key"])
+    one_each = rows.join(kept, same, "left_semi").dropDuplicates(["id", "text_key"])
+    return one_each.union(rows.where("id IS NULL")).select("row.*")

@@ -136,7 +136,7 @@ def top_products(
     pair of bucket and block is one task's work, so memory has a fixed bound.
     """
     found = written(whole_vectors(vectors, scale), "vector-search")
-    asked = whole_vectors(queries.dropDuplicates(["vec_id"]), scale)
+    asked = whole_vectors(queries, scale).dropDuplicates(["vec_id"])
     spark = vectors.sparkSession
     longest = spark.sparkContext.broadcast(
         [tuple(r) for r in found.orderBy(F.desc("length"), "vec_id").limit(seeds).collect()])

@@ -35,3 +35,8 @@ def test_odd_vectors(spark):
     got = [tuple(r) for r in top_products(df, df.where("vec_id in (0, 1)")).collect()]
     assert [(r[1], r[2]) for r in got] == [(1, 6), (2, 5), (3, 7)]
     assert top_products(df.limit(0), df).count() == 0
+
+
+def test_a_query_id_that_repeats_with_a_null_vector_is_answered(spark):
+    df = spark.createDataFrame([(0, None, 1)] * 5 + [(0, [1.0], 1), (1, [2.0], 1)], SCHEMA)
+    assert [tuple(r) for r in top_products(df, df.where("vec_id = 0")).collect()] == [(0, 1, 1, 256 * 512)]
