@@ -9,7 +9,7 @@ key such as the walk-in lead never reaches the join as millions of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -189,3 +189,94 @@ SELECT p.id AS pago_venta_id, p.venta_id, p.tipo_pago, p.monto AS monto_pago, r.
 FROM pago_ventas p JOIN r ON r.pago_venta_id = p.id
 WHERE p.active AND r.total <> p.monto
 """
+
+
+def receivables_history(sales: DataFrame, payments: DataFrame) -> DataFrame:
+    """What customers owed at the end of every month, and on how many sales.
+
+    Only active sales and their active payments count, each from its own date on. A
+    sale owes its net amount less what was paid; an overpaid one never lowers what
+    others owe. Months run from the first sale to the last sale or payment.
+
+    Payments are added up per sale and month before they are put in order, so a sale
+    with very many payments is at most one row a month. What each sale changes in
+    a month is added up over all sales; only these monthly totals meet in one task.
+    """
+    def month(ts: str) -> F.Column:
+        return F.trunc(F.col(ts).cast("date"), "month")
+
+    sold = sales.where("active").select(
+        F.col("id").alias("sale"), month("fecha_venta").alias("sold"),
+        (F.col("monto") - F.coalesce("monto_descuento", F.lit(0))).cast("decimal(38,2)").alias("amount"))
+    paid = payments.where("active").groupBy(F.col("venta_id").alias("sale"), month("fecha_pago").alias("paid")).agg(
+        F.sum("monto").cast("decimal(38,2)").alias("amount"))
+    # What was paid before the sale counts from the sale on.
+    paid = paid.join(sold.select("sale", "sold"), "sale").select(
+        "sale", F.greatest("sold", "paid").alias("month"), (-F.col("amount")).alias("amount"))
+    changes = sold.withColumnRenamed("sold", "month").unionByName(paid).groupBy("sale", "month").agg(
+        F.sum("amount").cast("decimal(38,2)").alias("amount"))
+    of_sale = Window.partitionBy("sale").orderBy("month")
+    owes = F.greatest(F.sum("amount").over(of_sale), F.lit(0)).cast("decimal(38,2)")
+    monthly = (
+        changes.withColumn("owes", owes).withColumn("owed", F.coalesce(F.lag("owes").over(of_sale), F.lit(0).cast("decimal(38,2)")))
+        .groupBy("month").agg(
+            F.sum((F.col("owes") > 0).cast("long") - (F.col("owed") > 0).cast("long")).alias("opened"),
+            F.sum(F.col("owes") - F.col("owed")).alias("added")))
+    so_far, after = Window.orderBy("month"), F.lead("month").over(Window.orderBy("month"))
+    totals = monthly.select("month", F.sum("opened").over(so_far).alias("open_sales"),
+                            F.sum("added").over(so_far).cast("decimal(38,2)").alias("owed"), after.alias("after"))
+    # Months without changes repeat the totals of the one before.
+    until = F.coalesce(F.add_months("after", -1), "month")
+    return totals.select(F.explode(F.sequence("month", until, F.expr("INTERVAL 1 MONTH"))).alias("month"), "open_sales", "owed")
+
+
+RECEIVABLES_HISTORY_SQL = """
+WITH s AS (SELECT id, fecha_venta, monto - coalesce(monto_descuento, 0) AS net FROM ventas WHERE active),
+p AS (SELECT s.id, fecha_pago, monto FROM pago_ventas p JOIN s ON p.venta_id = s.id WHERE p.active),
+m AS (SELECT unnest(generate_series(date_trunc('month', (SELECT min(fecha_venta) FROM s)),
+             (SELECT greatest(max(fecha_venta), (SELECT max(fecha_pago) FROM p)) FROM s), INTERVAL 1 MONTH)) AS month),
+paid AS (SELECT month, id, sum(monto) AS paid FROM m JOIN p ON fecha_pago < month + INTERVAL 1 MONTH GROUP BY ALL),
+b AS (SELECT month, net - coalesce(paid, 0) AS owes FROM m JOIN s ON fecha_venta < month + INTERVAL 1 MONTH
+      LEFT JOIN paid USING (month, id))
+SELECT month::DATE AS month, count(*) FILTER (owes > 0) AS open_sales,
+       coalesce(sum(owes) FILTER (owes > 0), 0)::DECIMAL(38,2) AS owed
+FROM b GROUP BY 1
+"""
+
+
+def lead_conversion_funnel(leads: DataFrame, sales: DataFrame, payments: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per origin system and month of creation: leads, and those that reached a sale, a payment and a receipt.
+
+    Only active sales, payments and receipts count; a lead counts at most once per
+    step. What each record leads to is reduced to one row per key before the next
+    join, so a lead or sale with very many records stays small.
+    """
+    def reached(rows: DataFrame, key: str, *steps: str) -> DataFrame:
+        return rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(
+            F.lit(True).alias("found"), *[F.max(s).alias(s) for s in steps])
+
+    def follow(rows: DataFrame, later: DataFrame, step: str) -> DataFrame:
+        joined = rows.join(later.withColumnRenamed("found", step), F.col("id") == F.col("key"), "left")
+        return joined.drop("key")
+
+    by_payment = reached(receipts.where("active").select("pago_venta_id"), "pago_venta_id")
+    paid = follow(payments.where("active").select("id", "venta_id"), by_payment, "with_receipt")
+    by_sale = reached(paid, "venta_id", "with_receipt")
+    sold = follow(sales.where("active").select("id", "prospecto_id"), by_sale, "with_payment")
+    by_lead = reached(sold, "prospecto_id", "with_payment", "with_receipt")
+    known = follow(leads.select("id", "sistema_origen", F.trunc(F.col("fecha_alta").cast("date"), "month").alias("month")),
+                   by_lead, "with_sale")
+    return known.groupBy("sistema_origen", "month").agg(
+        F.count(F.lit(1)).alias("leads"), *[F.count_if(s).alias(s) for s in ("with_sale", "with_payment", "with_receipt")])
+
+
+LEAD_CONVERSION_FUNNEL_SQL = """
+WITH r AS (SELECT DISTINCT pago_venta_id AS id FROM pagos_caja WHERE active),
+p AS (SELECT venta_id, id IN (FROM r) AS received FROM pago_ventas WHERE active),
+s AS (SELECT prospecto_id, venta_id IS NOT NULL AS paid, coalesce(received, false) AS received
+      FROM ventas LEFT JOIN p ON venta_id = id WHERE active)
+SELECT sistema_origen, date_trunc('month', fecha_alta)::DATE AS month, count(DISTINCT l.id) AS leads,
+       count(DISTINCT l.id) FILTER (prospecto_id IS NOT NULL) AS with_sale,
+       count(DISTINCT l.id) FILTER (paid) AS with_payment, count(DISTINCT l.id) FILTER (received) AS with_receipt
+FROM prospectos l LEFT JOIN s ON prospecto_id = l.id GROUP BY ALL
+"""

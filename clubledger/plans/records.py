@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubledger.operators import forecasts, leads, logs, messages
+from clubledger.operators import forecasts, leads, logs, messages, similar_names
 from clubledger.session import new_work_dir, written
 from clubledger.sources.tables import read_table
 
@@ -35,6 +35,11 @@ def lead_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return leads.merge_leads(source, masters, sales)
 
 
+def misspelt_lead_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of full names of leads that differ by one or two letters."""
+    return similar_names.misspelt_lead_names(read_table(spark, data_dir, "prospectos"))
+
+
 def shared_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every writer's lines to a fresh shared log, one folder per writer, and read it back."""
     log_path = new_work_dir(spark, "shared_log")

@@ -203,3 +203,13 @@ def sale_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def receipt_payment_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active payments whose active receipts do not add up to the payment amount."""
     return ledger.receipt_payment_differences(_t(spark, data_dir, "pago_ventas"), _t(spark, data_dir, "pagos_caja"))
+
+
+def receivables_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers owed at the end of every month."""
+    return ledger.receivables_history(_t(spark, data_dir, "ventas"), _t(spark, data_dir, "pago_ventas"))
+
+
+def lead_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many leads of each origin and month became sales, payments and cash-desk receipts."""
+    return ledger.lead_conversion_funnel(*(_t(spark, data_dir, t) for t in ("prospectos", "ventas", "pago_ventas", "pagos_caja")))
