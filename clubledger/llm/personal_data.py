@@ -23,7 +23,8 @@ BASE = ("email", "ip", "card", "phone")
 NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]", "secret": r"[0-9A-Fa-f]{32}"}
 #: Anything that could be an identifier: at least six characters without white space or quotes, with three digits.
 CANDIDATE = r"(?<![^\s\"'(=:])(?=[^\s\"']{6})(?=(?:[^\s\"'0-9]*+[0-9]){3})[^\s\"']++"
-CONTEXT = 48  # characters before an identifier in which its two words of context are looked for
+#: Characters before an identifier that are searched for its two words of context; the second, only if the first are too few.
+CONTEXT = (48, 4_000)
 SPANS = "array<struct<kind:string,start:int,stop:int,context:string>>"
 
 
@@ -73,13 +74,19 @@ def valid(kind: str, value: Column) -> Column:
 
 
 def _spans(text: Column, kind: str, pattern: str, needs: str, check: bool = True) -> Column:
-    """Valid matches of one kind with the two words before each, in lower case."""
+    """Valid matches of one kind with the two whole words before each, in lower case."""
+    def words_within(m: Column, size: int) -> Column:
+        before = F.substring(text, F.greatest(m["start"] - size + 1, F.lit(1)), F.least(m["start"], F.lit(size)))
+        # The white space shows that the first word is whole; a text's own start counts as such.
+        before = F.when(m["start"] <= size, F.concat(F.lit(" "), before)).otherwise(before)
+        return F.regexp_extract(before, r"\s(\S++\s++\S+)[\s\"'(]*$", 1)
+
     def span(m: Column) -> Column:
-        before = F.substring(text, F.greatest(m["start"] - CONTEXT + 1, F.lit(1)), F.least(m["start"], F.lit(CONTEXT)))
+        near, far = (words_within(m, size) for size in CONTEXT)
         return F.struct(
             F.lit(kind).alias("kind"), m["start"].cast("int").alias("start"),
             (m["start"] + F.length(m["value"])).cast("int").alias("stop"),
-            F.lower(F.regexp_extract(before, r"(\S+\s+\S+)[\s\"'(]*$", 1)).alias("context"))
+            F.lower(F.when((near == "") & (m["start"] > CONTEXT[0]), far).otherwise(near)).alias("context"))
 
     found = located(text, pattern)
     if check:
@@ -87,30 +94,32 @@ def _spans(text: Column, kind: str, pattern: str, needs: str, check: bool = True
     return F.when(F.regexp_like(text, F.lit(needs)), F.transform(found, span)).otherwise(F.array()).cast(SPANS)
 
 
-def reliable_contexts(seen: DataFrame, rounds: int = 3, support: int = 5, confidence: float = 0.8) -> DataFrame:
+def reliable_contexts(seen: DataFrame, support: int = 5, confidence: float = 0.8) -> DataFrame:
     """(context, kind): contexts that nearly always stand before identifiers of one kind.
 
     ``seen`` holds (context, value, kind), kind NULL for what is not yet known. A
     context trusts a kind as far as the values after it do on average; known values,
     the seeds, have full trust. Contexts with ``support`` distinct values of enough
-    ``confidence``, and as much trust themselves, are reliable. Each of the ``rounds``
-    passes their trust on to the unknown values after them, which can make further
-    contexts reliable. Other contexts pass nothing on, so none is trusted for values
+    ``confidence``, and as much trust themselves, are reliable. They pass their trust
+    on to the unknown values after them, which can make further contexts reliable,
+    until no context is added. Other contexts pass nothing on, so none is trusted for values
     that only it vouches for. A value after reliable contexts of two kinds stays unknown.
     """
     edges = written(seen.where("context <> ''").groupBy("context", "value").agg(F.max("kind").alias("seed")), "contexts")
     seeds = edges.where("seed IS NOT NULL").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("trust")).distinct()
     totals = edges.groupBy("context").agg(F.count(F.lit(1)).alias("n"))
-    values, reliable = seeds, None
-    for _ in range(rounds):
-        scores = (
+    values = seeds
+    reliable = edges.sparkSession.createDataFrame([], "context string, kind string, trust double")
+    while True:
+        added = written(
             edges.join(values, "value").groupBy("context", "kind").agg(
                 F.sum("trust").alias("trust"), F.count_if(F.col("trust") >= confidence).alias("sure"))
             .where(F.col("sure") >= support).join(totals, "context")
-            .select("context", "kind", F.round(F.col("trust") / F.col("n"), 9).alias("trust")).where(F.col("trust") >= confidence))
-        if reliable is not None:
-            scores = reliable.union(scores.join(reliable, "context", "left_anti"))
-        reliable = written(scores, "contexts")
+            .select("context", "kind", F.round(F.col("trust") / F.col("n"), 9).alias("trust")).where(F.col("trust") >= confidence)
+            .join(reliable, "context", "left_anti"), "contexts")
+        if added.isEmpty():
+            break
+        reliable = written(reliable.union(added), "contexts")
         found = edges.where("seed IS NULL").join(reliable, "context").groupBy("value").agg(
             F.min("kind").alias("kind"), F.max("kind").alias("other"), F.avg("trust").alias("trust"))
         found = found.where("kind = other").select("value", "kind", "trust")
@@ -125,7 +134,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ``spans`` adds long hexadecimal secrets, and identifiers found by their context:
     the two words before known entities are scored over the whole corpus, and after
     the reliable ones any identifier-like word is taken for the same kind, unless
-    it overlaps a known entity. Positions count code points, ends are exclusive.
+    it overlaps a known entity. Words of thousands of characters give no context. Positions count code points, ends are exclusive.
 
     A NULL or empty text has no spans. Rows are independent but for the scores:
     repeated rows give repeated results, whatever their ids.

@@ -162,20 +162,23 @@ def top_products(
         first += buckets
     by_class = spark.createDataFrame(classes, "c int, first long, buckets long, longest double")
     blocks = max(1, -(-asked.count() // query_block))
-    candidates = (
-        found.withColumn("c", length_class).join(F.broadcast(by_class), "c")
-        .withColumn("bucket", F.col("first") + F.pmod(F.xxhash64("vec_id", "vector"), "buckets"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .select("bucket", "block", "vec_id", "vector", "length")
-    )
-    per_query = (
+    per_query = written((
         asked.mapInArrow(thresholds, "vec_id long, vector binary, length double, threshold double")
         .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
         # a class whose longest vector cannot reach the threshold is left out here
         .join(F.broadcast(by_class), F.col("length") * F.col("longest") * (1 + 1e-9) >= F.col("threshold"))
-        .withColumn("bucket", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("buckets") - 1)))
-        .select("bucket", "block", "vec_id", "vector", "length", "threshold")
+        .select("c", "first", "buckets", "block", "vec_id", "vector", "length", "threshold")
+    ), "vector-search")
+    # Vectors go only to the blocks with a query that their length class can serve.
+    asking = per_query.groupBy("c").agg(F.collect_set("block").alias("blocks"))
+    candidates = (
+        found.withColumn("c", length_class).join(F.broadcast(by_class), "c").join(asking, "c")
+        .withColumn("bucket", F.col("first") + F.pmod(F.xxhash64("vec_id", "vector"), "buckets"))
+        .select("bucket", F.explode("blocks").alias("block"), "vec_id", "vector", "length")
     )
+    per_query = per_query.withColumn(
+        "bucket", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("buckets") - 1))).select(
+        "bucket", "block", "vec_id", "vector", "length", "threshold")
 
     def pair(asked_here: pa.Table, bucket: pa.Table) -> pa.Table:
         if not asked_here.num_rows or not bucket.num_rows:

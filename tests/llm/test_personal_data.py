@@ -58,3 +58,21 @@ def test_contexts_need_other_evidence_than_their_own_values(spark):
     rows += [("next", i, None) for i in range(124, 130)] + [("other", i, None) for i in range(124, 140)]
     seen = spark.createDataFrame(rows, "context string, value long, kind string")
     assert sorted(map(tuple, reliable_contexts(seen, confidence=0.8).collect())) == [("next", "secret"), ("pure", "secret")]
+
+
+def test_contexts_are_followed_as_far_as_they_lead(spark):
+    # Made-up values: each context holds those that the one before it was the first to vouch for, and some new ones.
+    new = [10_000, 1_000, 150, 25, 5, 0]
+    starts = [sum(new[:n]) for n in range(len(new) + 1)]
+    rows = [(f"step {n}", i, "secret" if i < new[0] else None) for n in range(5) for i in range(starts[n], starts[n + 2])]
+    rows += [("apart", -i, None) for i in range(1, 30)]
+    seen = spark.createDataFrame(rows, "context string, value long, kind string")
+    assert sorted(r.context for r in reliable_contexts(seen, confidence=0.5).collect()) == [f"step {n}" for n in range(5)]
+
+
+def test_long_words_of_context_stay_whole(spark):
+    word, secret = "k" * 100, "0123456789abcdef0123456789abcdef"  # made up
+    rows = [(i, f"so {word} {word}: {secret[i:]}{secret[:i]}") for i in range(12)]
+    rows += [(50, f"so {word} {word}: k3y-77-91x"), (51, f"so x{word} {word}: k3y-77-92x")]
+    got = {r.doc_id: len(r.spans) for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[50] == 1 and got[51] == 0
