@@ -102,7 +102,7 @@ def lead_identity_clusters(leads: DataFrame) -> DataFrame:
         .select("id", F.coalesce("cluster_id", "id").alias("cluster_id"))
         .checkpoint()
     )
-    sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    sizes = written(clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")), "cluster-sizes")
     return clusters.join(sizes, "cluster_id").select("id", "cluster_id", "cluster_size")
 
 

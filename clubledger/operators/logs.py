@@ -34,7 +34,8 @@ def log_append(df: DataFrame, log_path: str, token: str | None = None) -> str:
     it again replaces only that token's folders.
     """
     token = token or uuid.uuid4().hex
-    rows = df.select("run_id", "seq", "writer", "line").withColumn("append", F.lit(token))
+    # Rows are gathered by writer first, so an append leaves few files; a large writer is still split over tasks.
+    rows = df.select("run_id", "seq", "writer", "line").withColumn("append", F.lit(token)).hint("rebalance", "writer")
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -82,3 +82,11 @@ def test_replayed_append_replaces_itself(spark, tmp_path):
     logs.log_append(df, path, token="run1-batch0")
     logs.log_append(df, path, token="other")
     assert logs.log_read(spark, path).count() == 2
+
+
+def test_an_append_leaves_one_small_file_per_writer(spark, tmp_path):
+    rows = [(1, i, f"w{i % 3}", f"line {i}") for i in range(300)]  # made up
+    log = spark.createDataFrame(rows, "run_id long, seq long, writer string, line string").repartition(16)
+    logs.log_append(log, str(tmp_path / "log"))
+    assert len(list((tmp_path / "log").rglob("*.parquet"))) == 3
+    assert logs.log_read(spark, str(tmp_path / "log")).count() == 300
