@@ -71,9 +71,12 @@ def misspelt_lead_names(leads: DataFrame) -> DataFrame:
     the stretches of the longer one. The distance of every pair that meets is checked.
     """
     names = written(full_names(leads), "lead-names")
+    # A name becomes hundreds of keys, so even few names are dealt over all tasks first.
+    tasks = int(leads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     name, size = F.col("name"), F.length("name")
     # Names of about the limit's length take both ways, as their partners can lie on either side of it.
-    short, long = names.where(size <= SHORT), names.where(size > SHORT - EDITS)
+    dealt = names.select("name").repartition(tasks, "name")
+    short, long = dealt.where(size <= SHORT), dealt.where(size > SHORT - EDITS)
 
     def pairs(left: DataFrame, left_keys: Column, right: DataFrame, right_keys: Column, each_once: Column) -> DataFrame:
         a = left.select(F.col("name").alias("a"), F.explode(left_keys).alias("key"))
