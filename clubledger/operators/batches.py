@@ -1,10 +1,11 @@
-"""Raw sale batches: conforming them to the sales schema and loading them checked.
+"""Raw batches of sales or cash-desk receipts: conforming them to their table's schema and loading them checked.
 
 A batch (one ``lote_id``) is loaded only when none of its lines breaks a
 declared rule: required columns present, a real compact date, amounts that
 fit decimal(18,2), category names within 100 UTF-16 code units, and an id
 (or id plus sale time) that is unique within the batch, new to the target and
-new to every earlier accepted batch.
+new to every earlier accepted batch. What is sound in a refused batch can be
+picked out line by line afterwards.
 
 The last rule chains batches: whether batch b is accepted depends on which
 earlier batches were. Instead of one job per batch, acceptance is decided in
@@ -19,15 +20,18 @@ of batches is ever materialised.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubledger.functions.columns import parse_compact_datetime, utf16_length
 from clubledger.operators.loads import check_domain, check_not_null, check_primary_key, fill_defaults, to_money
-from clubledger.session import ensure_checkpoint_dir
-from clubledger.sources.tables import VENTAS
+from clubledger.session import ensure_checkpoint_dir, written
+from clubledger.sources.tables import PAGOS_CAJA, VENTAS, TableSpec
 
 BATCH_IDS = ("lote_id", "fila")
 REQUIRED = VENTAS.required  # id, fecha_venta, monto, active, estado
@@ -45,6 +49,35 @@ def _conformed_columns() -> list:
     ]
 
 
+def _receipt_columns() -> list:
+    return ["id", "pago_venta_id", "moneda_id", to_money(F.col("monto")).alias("monto"),
+            to_money(F.col("monto_descuento")).alias("monto_descuento"), "cotizacion", "active"]
+
+
+@dataclass(frozen=True)
+class BatchKind:
+    """Raw lines that become rows of ``table`` by ``convert``; a ``converted`` value that does not fit turns NULL."""
+
+    table: TableSpec
+    convert: Callable[[], list]
+    converted: tuple[str, ...]
+
+
+SALES = BatchKind(VENTAS, _conformed_columns, ("fecha_venta", "monto", "monto_descuento"))
+RECEIPTS = BatchKind(PAGOS_CAJA, _receipt_columns, ("monto", "monto_descuento"))
+
+
+def _lines(raw: DataFrame, kind: BatchKind) -> DataFrame:
+    """Batch lines as rows of their table, after lote_id, fila and the struct ``raw`` of the values as they came."""
+    values = F.struct(*raw.columns).alias("raw")
+    return fill_defaults(raw.select(*BATCH_IDS, values, *kind.convert()), kind.table)
+
+
+def _misfit(column: str) -> Column:
+    """Whether a value came but could not be converted."""
+    return F.col(f"raw.{column}").isNotNull() & F.col(column).isNull()
+
+
 def conform_batch(raw: DataFrame) -> DataFrame:
     """Batch lines in the sales schema: dates parsed, money rounded to cents, ``tipo`` defaulted."""
     return fill_defaults(raw.select("lote_id", "fila", *_conformed_columns()), VENTAS)
@@ -73,15 +106,12 @@ def compact_datetime_parse(raw: DataFrame) -> DataFrame:
                       parse_compact_datetime("fecha_venta").alias("fecha_venta"))
 
 
-def _line_failures(lines: DataFrame, existing_keys: DataFrame, key: Sequence[str]) -> DataFrame:
+def _line_failures(lines: DataFrame, existing_keys: DataFrame, key: Sequence[str], kind: BatchKind) -> DataFrame:
     """(lote_id, fila, check, column) failures that depend on the batch alone or on the target."""
-    nulls = F.array(*[F.when(F.col(f"raw_{c}").isNull(), F.lit(c)) for c in REQUIRED])
+    nulls = F.array(*[F.when(F.col(f"raw.{c}").isNull(), F.lit(c)) for c in kind.table.required])
     domain = F.array(
-        F.when(F.col("raw_fecha_venta").isNotNull() & F.col("fecha_venta").isNull(), F.lit("fecha_venta")),
-        F.when(F.col("raw_monto").isNotNull() & F.col("monto").isNull(), F.lit("monto")),
-        F.when(F.col("raw_monto_descuento").isNotNull() & F.col("monto_descuento").isNull(),
-               F.lit("monto_descuento")),
-        F.when(utf16_length("nombre_categoria") > NAME_LIMIT, F.lit("nombre_categoria")),
+        *[F.when(_misfit(c), F.lit(c)) for c in kind.converted],
+        *[F.when(utf16_length(c) > n, F.lit(c)) for c, n in kind.table.max_lengths.items()],
     )
     per_line = lines.select(
         "lote_id", "fila",
@@ -145,27 +175,26 @@ def _decide(members: DataFrame, candidates: DataFrame) -> DataFrame:
     return accepted
 
 
-def checked_load(
+def check_batches(
     raw: DataFrame,
     existing: DataFrame,
     key: Sequence[str] = ("id",),
-) -> tuple[DataFrame, DataFrame]:
+    kind: BatchKind = SALES,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Check every batch of ``raw`` against itself, ``existing`` and earlier accepted batches.
 
-    Returns ``(status, accepted_rows)``: ``status`` has one row per batch
-    (lote_id, accepted, lines, violations) and ``accepted_rows`` the conformed
-    sales rows of the accepted batches, ready to append. The conformed lines are
+    Returns ``(status, accepted_rows, violations)``: ``status`` has one row per batch
+    (lote_id, accepted, lines, violations), ``accepted_rows`` the conformed
+    rows of the accepted batches, ready to append, and ``violations`` one row per
+    (lote_id, fila, check, column) that refused a batch. The conformed lines are
     checkpointed first, so the rows written are exactly the rows checked.
     """
-    spark = raw.sparkSession
-    ensure_checkpoint_dir(spark)
-    raw_cols = [F.col(c).alias(f"raw_{c}") for c in ("id", "fecha_venta", "monto", "monto_descuento",
-                                                    "active", "estado")]
-    lines = fill_defaults(raw.select(*BATCH_IDS, *raw_cols, *_conformed_columns()), VENTAS).checkpoint()
+    ensure_checkpoint_dir(raw.sparkSession)
+    lines = _lines(raw, kind).checkpoint()
     k = list(key)
     existing_keys = existing.select(*k)
     # The failures are few; keeping them saves scanning the target's keys twice.
-    failures = _line_failures(lines, existing_keys, k).checkpoint()
+    failures = _line_failures(lines, existing_keys, k, kind).checkpoint()
 
     line_counts = lines.groupBy("lote_id").agg(F.count(F.lit(1)).alias("lines"))
     failed = failures.select("lote_id").distinct()
@@ -198,10 +227,42 @@ def checked_load(
             F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"),
         )
     )
-    rows = lines.join(accepted, "lote_id", "left_semi").select(*VENTAS.columns)
+    rows = lines.join(accepted, "lote_id", "left_semi").select(*kind.table.columns)
+    return status, rows, all_failures
+
+
+def checked_load(raw: DataFrame, existing: DataFrame, key: Sequence[str] = ("id",)) -> tuple[DataFrame, DataFrame]:
+    """The status of every sale batch and the rows of the accepted ones, as ``check_batches`` gives them."""
+    status, rows, _ = check_batches(raw, existing, key)
     return status, rows
 
 
+def sort_refused_lines(raw: DataFrame, status: DataFrame, existing: DataFrame) -> DataFrame:
+    """The sale lines of refused batches, each with ``reasons`` for keeping it out, NULL where it is sound.
+
+    ``status`` says which batches were refused, ``existing`` holds all sales after the accepted ones were loaded. Copies of a
+    line (equal lote_id and fila) count once. Reasons, comma-joined: ``null`` (a required value is missing), ``date``,
+    ``amount``, ``length`` (a value does not fit) and ``key`` (the id is a sale's already, or on another refused line).
+    Returns lote_id, fila, the line as it came as struct ``raw``, the columns of a sale, and the reasons.
+    """
+    refused = raw.join(status.where(~F.col("accepted")), "lote_id", "left_semi").dropDuplicates(list(BATCH_IDS))
+    lines = written(_lines(refused, SALES), "refused-lines")
+    ids = lines.where(F.col("id").isNotNull()).select("id")
+    repeated = ids.groupBy("id").count().where(F.col("count") > 1).select("id")
+    sold = existing.select("id").join(ids, "id", "left_semi")
+    # Written, so that a join on an id that very many lines share can be split.
+    taken = written(repeated.union(sold).distinct().withColumn("taken", F.lit(True)), "taken-ids")
+    reasons = F.array_compact(F.array(
+        F.when(reduce(or_, [F.col(f"raw.{c}").isNull() for c in REQUIRED]), F.lit("null")),
+        F.when(_misfit("fecha_venta"), F.lit("date")),
+        F.when(_misfit("monto") | _misfit("monto_descuento"), F.lit("amount")),
+        F.when(utf16_length("nombre_categoria") > NAME_LIMIT, F.lit("length")),
+        F.when(F.col("taken"), F.lit("key")),
+    ))
+    return lines.join(taken, "id", "left").select(
+        *BATCH_IDS, "raw", *VENTAS.columns, F.when(F.size(reasons) > 0, F.array_join(reasons, ",")).alias("reasons"))
+
+
 _FECHA_SQL = """CASE WHEN regexp_full_match(trim(fecha_venta, ' '), '[0-9]{8}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
      THEN CASE WHEN length(trim(fecha_venta, ' ')) = 8 THEN try_strptime(trim(fecha_venta, ' '), '%Y%m%d')
                ELSE try_strptime(trim(fecha_venta, ' '), '%Y%m%d %H:%M:%S') END END"""

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clubledger.operators import batches as B
 from clubledger.operators import partitions as P
 from clubledger.plans.partitions import PRIMARY_KEY, migrate_sales
-from clubledger.session import new_work_dir
-from clubledger.sources.tables import VENTAS, read_table, typed_scan
+from clubledger.session import new_work_dir, written
+from clubledger.sources.tables import PAGOS_CAJA, VENTAS, read_table, typed_scan
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,43 @@ def checked_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_sales_batches(_raw(spark, data_dir), target)
 
 
+def load_receipt_batches(raw: DataFrame, target_path: str, violations_path: str) -> DataFrame:
+    """Append the accepted batches of raw cash-desk receipts to the receipts table at ``target_path``.
+
+    ``raw`` holds lote_id, fila and the columns of a receipt, amounts not yet rounded. Every (lote_id, fila, check, column) that
+    refused a batch is written to the new folder ``violations_path``. Receipts of unknown payments are accepted. Returns the status per batch.
+    """
+    existing = typed_scan(raw.sparkSession, target_path, PAGOS_CAJA)
+    status, rows, violations = B.check_batches(raw, existing, ("id",), B.RECEIPTS)
+    # Both are computed before the target grows, since they compare with what it held.
+    status = status.checkpoint()
+    violations.write.parquet(violations_path)
+    if status.where("accepted").limit(1).count():
+        rows.write.mode("append").parquet(target_path)
+    return status
+
+
+def salvage_refused_batches(raw: DataFrame, status: DataFrame, target_path: str, quarantine_path: str) -> DataFrame:
+    """Append the sound lines of refused sale batches to the sales at ``target_path``; write the others to ``quarantine_path``.
+
+    ``status`` is what loading the batches returned. The quarantine is a new folder with the lines as they came and their ``reasons``.
+    Returns one row per line: lote_id, fila, id, loaded, reasons. A second run finds every id taken and loads nothing.
+    """
+    lines = B.sort_refused_lines(raw, status, typed_scan(raw.sparkSession, target_path, VENTAS))
+    lines = written(lines, "sorted-lines")
+    lines.where("reasons IS NOT NULL").select("raw.*", "reasons").write.parquet(quarantine_path)
+    lines.where("reasons IS NULL").select(*VENTAS.columns).write.mode("append").parquet(target_path)
+    return lines.select("lote_id", "fila", "id", F.col("reasons").isNull().alias("loaded"), "reasons")
+
+
+def refused_batches_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every batch into a fresh copy of ``ventas``, then the sound lines of the batches that were refused."""
+    target, raw = new_work_dir(spark, "ventas_cargadas"), _raw(spark, data_dir)
+    read_table(spark, data_dir, "ventas").write.parquet(target)
+    status = load_sales_batches(raw, target)
+    return salvage_refused_batches(raw, status, target, new_work_dir(spark, "quarantined_lines"))
+
+
 def load_partitioned_batches(raw: DataFrame, target_path: str, bounds=P.YEAR_BOUNDS) -> DataFrame:
     """Append accepted batches to a range-partitioned sales table keyed on (id, fecha_venta)."""
     spark = raw.sparkSession

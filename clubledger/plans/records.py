@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubledger.operators import forecasts, leads, logs, messages, similar_names
+from clubledger.operators import erasure, forecasts, leads, logs, messages, similar_names
 from clubledger.session import new_work_dir, written
 from clubledger.sources.tables import read_table
 
@@ -35,6 +35,17 @@ def lead_master_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return leads.merge_leads(source, masters, sales)
 
 
+def erase_person_data(spark: SparkSession, data_dir: str, requests: DataFrame, report_store: str) -> DataFrame:
+    """Carry out erasure requests (lead ids in column ``id``) in a new copy of the leads and in the stored cash reports.
+
+    The ids of all covered leads are written as proof. Returns the new lead table with ``erased``; the source tables stay as they are.
+    """
+    people = read_table(spark, data_dir, "prospectos")
+    covered = written(erasure.covered_leads(people, requests), "erased-lead-ids")
+    erasure.erase_from_reports(report_store, read_table(spark, data_dir, "ventas"), covered)
+    return written(erasure.erase_leads(people, covered), "prospectos-after-erasure")
+
+
 def misspelt_lead_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of full names of leads that differ by one or two letters."""
     return similar_names.misspelt_lead_names(read_table(spark, data_dir, "prospectos"))

@@ -54,6 +54,12 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(spark: SparkSession, work_dir: str) -> None:
+    """Delete a folder that ``new_work_dir`` named earlier in this run."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(work_dir)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in the store that ``path`` names."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from clubledger.operators import logs, pages
+from clubledger.sources.tables import read_table
+from tests.conftest import data_dir
 
 # Made-up pages, each failing exactly the rules listed with it.
 CLEAN = ('<!DOCTYPE html><html lang="en"><head><title>T</title></head><body><main><h1>A</h1><h2>B</h2>'
@@ -90,3 +93,33 @@ def test_an_append_leaves_one_small_file_per_writer(spark, tmp_path):
     logs.log_append(log, str(tmp_path / "log"))
     assert len(list((tmp_path / "log").rglob("*.parquet"))) == 3
     assert logs.log_read(spark, str(tmp_path / "log")).count() == 300
+
+
+def test_faulty_elements_are_counted_by_site_and_markup(spark):
+    logo, menu = '<img  SRC="/logo.png">', '<a href="/menu"\n class="m">'
+    shared = CLEAN.replace("<h1>", f"{logo}<h1>")
+    rows = [
+        (1, "https://Club.test/a?u=http://other/", shared),
+        (2, "https://club.test?x", shared.replace("</main>", f"{menu}<img src=i></a>{logo}</main>")),
+        (3, "https://club.test#top", CLEAN.replace("</main>", f"{menu} </a><div style='display:none'>{logo}</div><!-- {logo} --></main>")),
+        (4, "http://else.test:8080/", shared + "<button/>"),
+        (5, "no address", shared),
+        (6, "https://club.test/", None), (7, "https://club.test/", " "),
+    ]
+    got = pages.shared_page_defects(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {tuple(r)[:3]: (r.pages, r.elements) for r in got} == {
+        ("club.test", "image_alt", logo): (2, 3), ("club.test", "control_name", menu): (2, 2),
+        ("club.test", "image_alt", "<img src=i>"): (1, 1), ("else.test:8080", "image_alt", logo): (1, 1),
+        ("else.test:8080", "control_name", "<button/>"): (1, 1), (None, "image_alt", logo): (1, 1)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_pages_with_faulty_elements_are_those_that_fail(spark, folder):
+    table = read_table(spark, data_dir(folder), "audit_pages")
+    # A site of its own for every page gives the defects page by page.
+    alone = table.withColumn("url", F.concat(F.lit("x://"), "page_id"))
+    defects = pages.shared_page_defects(alone).select("site", "rule").distinct()
+    failing = pages.page_accessibility_audit(table).where("rule IN ('image_alt', 'control_name')")
+    assert sorted(map(tuple, defects.collect())) == sorted((str(r.page_id), r.rule) for r in failing.collect())
+    kept_together = pages.shared_page_defects(table).agg(F.sum("elements")).first()[0]
+    assert kept_together == pages.shared_page_defects(alone).agg(F.sum("elements")).first()[0] > 0
