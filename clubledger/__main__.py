@@ -27,7 +27,8 @@ def jobs() -> dict:
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
             sig = inspect.signature(fn)
-            if list(sig.parameters)[:2] == ["spark", "data_dir"] and sig.return_annotation in ("DataFrame",):
+            complete = all(p.default is not p.empty for p in list(sig.parameters.values())[2:])
+            if list(sig.parameters)[:2] == ["spark", "data_dir"] and complete and sig.return_annotation in ("DataFrame",):
                 found[name] = fn
     return found
 
