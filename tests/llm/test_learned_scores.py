@@ -74,3 +74,15 @@ def test_templates_that_rewrite_history_are_found(spark):
     out = chat_format.format_conversations(df, plain).orderBy("position").collect()
     assert [r.segment for r in out] == ["<user>text 0", "<assistant>text 1", "<user>text 2"]
     assert out[1].segment[out[1].loss_start:out[1].loss_stop] == "text 1"
+
+
+def test_a_repeated_document_is_learned_from_once(spark):
+    # Made-up texts: shouted ones are rejected.
+    texts = [(i, "a calm line of words " * (i % 5 + 1) if i % 2 else "BUY NOW!!! " * (i % 7 + 1), i % 2) for i in range(40)]
+    docs = spark.createDataFrame([t[:2] for t in texts], "doc_id long, text string")
+    labels = spark.createDataFrame([(t[0], t[2]) for t in texts], "doc_id long, quality int")
+    once = quality.learn_quality(docs, labels)
+    repeated = quality.learn_quality(docs.union(docs.where("doc_id = 3").crossJoin(spark.range(3000)).select("doc_id", "text")),
+                                     labels.union(labels.where("doc_id = 3")))
+    assert (once.weights == repeated.weights).all() and once.threshold == repeated.threshold
+    assert (once.centre == repeated.centre).all() and once.weights.any()
