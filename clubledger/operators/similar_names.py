@@ -24,17 +24,17 @@ def full_names(leads: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("leads"), F.min("id").alias("first_id"))
 
 
-def _without_letters(name: Column) -> Column:
-    """Keys of ``name`` itself and of what is left after deleting any one or two of its letters."""
-    size = F.length(name)
-
-    def without(i: Column, j: Column) -> Column:  # position 0 deletes nothing
-        return F.xxhash64(F.concat(
-            F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, j - i - 1), F.substring(name, j + 1, size)))
+def _without_letters(names: DataFrame) -> DataFrame:
+    """(name, key): every name under itself and under what is left after deleting any one or two of its letters.
 
-    two = F.flatten(F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.transform(
-        F.sequence(i + 1, size), lambda j: without(i, j))))
-    return F.array_distinct(F.concat(F.array(F.xxhash64(name)), two))
+    Where equal letters stand side by side, a key can repeat.
+    """
+    name, size, i, j = F.col("name"), F.length("name"), F.col("i"), F.col("j")
+    # Rows of positions, unlike arrays of keys, are compiled. Position 0 deletes nothing.
+    first = names.select("name", F.explode(F.sequence(F.lit(0), size - 1)).alias("i"))
+    both = first.select("name", "i", F.explode(F.sequence(F.when(i == 0, 0).otherwise(i + 1), size)).alias("j"))
+    return both.select("name", F.xxhash64(F.concat(
+        F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, j - i - 1), F.substring(name, j + 1, size))).alias("key"))
 
 
 def _part(name: Column, size: Column, part: int, start: Column) -> Column:
@@ -78,14 +78,16 @@ def misspelt_lead_names(leads: DataFrame) -> DataFrame:
     dealt = names.select("name").repartition(tasks, "name")
     short, long = dealt.where(size <= SHORT), dealt.where(size > SHORT - EDITS)
 
-    def pairs(left: DataFrame, left_keys: Column, right: DataFrame, right_keys: Column, each_once: Column) -> DataFrame:
-        a = left.select(F.col("name").alias("a"), F.explode(left_keys).alias("key"))
-        b = right.select(F.col("name").alias("b"), F.explode(right_keys).alias("key"))
-        return a.join(b, "key").where(each_once).withColumn("edits", F.levenshtein("a", "b", EDITS)).where("edits > 0").select(
+    def pairs(left: DataFrame, right: DataFrame, each_once: Column) -> DataFrame:
+        a, b = left.withColumnRenamed("name", "a"), right.withColumnRenamed("name", "b")
+        # A few megabytes of names make gigabytes of keys, which Spark does not foresee: neither side may be broadcast.
+        met = a.join(b.hint("merge"), "key").where(each_once)
+        return met.withColumn("edits", F.levenshtein("a", "b", EDITS)).where("edits > 0").select(
             F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"), "edits")
 
-    near = pairs(short, _without_letters(name), short, _without_letters(name), F.col("a") < F.col("b")).union(
-        pairs(long, _parts(name), long, _stretches(name), F.col("a") != F.col("b"))).distinct()
+    parts, stretches = (long.select("name", F.explode(keys).alias("key")) for keys in (_parts(name), _stretches(name)))
+    near = pairs(_without_letters(short), _without_letters(short), F.col("a") < F.col("b")).union(
+        pairs(parts, stretches, F.col("a") != F.col("b"))).distinct()
     for side in ("a", "b"):
         near = near.join(names.select(F.col("name").alias(f"name_{side}"), F.col("leads").alias(f"leads_{side}"),
                                       F.col("first_id").alias(f"first_id_{side}")), f"name_{side}")

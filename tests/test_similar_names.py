@@ -42,3 +42,11 @@ def test_pairs_equal_the_distance_of_all_pairs(spark):
     assert sorted(map(tuple, misspelt_lead_names(leads).collect())) == sorted(expected)
     assert sum(len(e[0]) > 40 for e in expected) > 20 and sum(len(e[0]) < 12 for e in expected) > 20
     assert misspelt_lead_names(leads.limit(0)).count() == 0
+
+
+def test_keys_of_few_names_are_not_broadcast(spark):
+    leads = spark.createDataFrame([(1, "ana", "gómez"), (2, "ana", "gomez")], "id long, nombre string, apellido string")
+    near = misspelt_lead_names(leads)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin [key") == 2 and "BroadcastHashJoin [key" not in plan
+    assert near.count() == 1
