@@ -86,3 +86,16 @@ def test_a_repeated_document_is_learned_from_once(spark):
                                      labels.union(labels.where("doc_id = 3")))
     assert (once.weights == repeated.weights).all() and once.threshold == repeated.threshold
     assert (once.centre == repeated.centre).all() and once.weights.any()
+
+
+def test_quality_is_learned_from_every_labelled_document(spark):
+    # Made-up texts. One in fifty is rejected, so groups share them.
+    docs = spark.range(600).selectExpr("id AS doc_id", "IF(id % 50 = 0, repeat('BUY NOW!!! ', 3 + id % 7), repeat('a calm line ', 1 + id % 5)) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 50 != 0) AS quality")
+    ranking = quality.learn_quality(docs, labels, group=100)
+    scores = quality.score_quality(docs, ranking).join(labels, "doc_id").collect()
+    assert all((r.score >= 0.7) == (r.quality == 1) for r in scores)
+    # Whichever document's text changes, the ranking does.
+    for changed in (7, 333, 599):
+        other = docs.selectExpr("doc_id", f"IF(doc_id = {changed}, 'Some 12 OTHER words, quite unlike', text) AS text")
+        assert (quality.learn_quality(other, labels, group=100).weights != ranking.weights).any()
