@@ -6,10 +6,10 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,11 +20,13 @@ BLOCK = {
     "shard": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "doc_ids": pa.list_(pa.int64()),
     "begins": pa.list_(pa.int64()), "symbols": pa.binary(), "rules": pa.binary(), "lengths": pa.binary()}
 DOCUMENTS = "shard long, doc_id long, start long, n_tokens long, ids binary"
+TEXT_BYTES = 1 << 23  # about as much text is split into words at once
 FIRST_RULE = 1 << 20  # symbols from here on stand for rules; token ids are below
 #: Stretches whose letters the tokenizer takes as they are once in lower case, and the pieces that it splits them into.
 PLAIN = re.compile("[!-~\u00c0-\u00ff]*").fullmatch
 PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+").findall
 MARKS = re.compile("[\u0300-\u036f]").search
+SPREAD = np.uint64(0x9E3779B97F4A7C15)  # a product's highest bits depend on all bits of the other factor
 DOC_END = FIRST_RULE - 1  # stands for the end id after a document, which its text may hold as well
 
 
@@ -39,14 +41,14 @@ def compress(ids: np.ndarray, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
     while len(symbols) > 1:
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
         # pairs are counted in rough bins first, and exactly only in the full ones
-        bins = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int32)
+        bins = (pairs * SPREAD >> np.uint64(46)).astype(np.intp)
         ends = np.flatnonzero(symbols == DOC_END)
         bins[ends[ends < len(bins)]] = bins[ends[ends > 0] - 1] = 1 << 18
         sizes = np.bincount(bins, minlength=(1 << 18) + 1)
         sizes[-1] = 0
         enough = max(least, int(sizes.max()) // 4)
         while True:
-            likely = np.flatnonzero((sizes >= enough)[bins])
+            likely = np.flatnonzero((sizes >= enough).take(bins))
             found, counts = np.unique(pairs[likely], return_counts=True)
             chosen = found[counts >= enough]
             if len(chosen) or enough == least:
@@ -54,8 +56,14 @@ def compress(ids: np.ndarray, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
             enough = max(least, enough // 4)
         if not len(chosen):
             break
-        at = np.minimum(np.searchsorted(chosen, pairs[likely]), len(chosen) - 1)
-        same = chosen[at] == pairs[likely]
+        # each chosen pair is found by its bin; of several in one bin, the others wait for the next round
+        homes, order = (chosen * SPREAD >> np.uint64(46)).astype(np.intp), np.arange(len(chosen))
+        places = np.zeros(len(sizes), np.intp)
+        places[homes] = order
+        chosen = chosen[alone := places[homes] == order]
+        places[homes[alone]] = order[:len(chosen)]
+        at = places.take(bins.take(likely))
+        same = chosen.take(at) == pairs.take(likely)
         hits, at = likely[same], at[same]
         starts_run = np.diff(hits, prepend=-2) > 1
         run_start = hits[np.maximum.accumulate(np.where(starts_run, np.arange(len(hits)), 0))]
@@ -100,12 +108,12 @@ def read_range(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, star
     return expand(symbols[first:last + 1], rules)[start - skipped:stop - skipped]
 
 
-class WordMemo(dict):
-    """Stretch between spaces and line feeds -> its ids as little-endian 32-bit integers.
+class PieceMemo:
+    """Encodes texts, remembering the ids of every piece met: a stretch of letters, a digit or a run of marks.
 
     For tokenizers that drop white space and capitals and split words from digits and marks: no token
-    reaches across space, so a text's ids are those of its stretches. Frequent stretches come
-    early and are remembered, and so are their pieces. The library's own model encodes each new piece.
+    reaches across space, so a text's ids are those of its stretches between spaces and line feeds, and each
+    stretch has those of its pieces. Frequent pieces come early and are remembered. The library's own model encodes each new piece.
     Texts that may hold the string of an added token, which has an id of its own, are encoded whole.
     """
 
@@ -116,44 +124,53 @@ class WordMemo(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.added = [t.content.encode().lower().decode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remember, self.pieces = remember, {}
-        self.letters = dict(enumerate(byte_level_letters()))
+        self.model, self.letters = self.tokenizer.model, dict(enumerate(byte_level_letters()))
 
     def _piece(self, piece: str) -> bytes:
         mapped = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
-        ids = array("I", [t.id for t in self.tokenizer.model.tokenize(mapped)]).tobytes()
+        ids = array("I", [t.id for t in self.model.tokenize(mapped)]).tobytes()
         if len(self.pieces) < self.remember:
             self.pieces[piece] = ids
         return ids
 
-    def _stretches(self, new: list[str]) -> dict[str, bytes]:
-        """The ids of stretches that were not met before."""
-        ids, other = {}, []
-        for stretch in new:
-            if PLAIN(stretch):
-                found = PIECES(stretch.lower())
-                ids[stretch] = b"".join([self.pieces.get(p) or self._piece(p) for p in found])
-            else:
-                other.append(stretch)
-        encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
-        return ids | {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(other, encoded)}
+    def _stretches(self, stretches: list[str]) -> list[bytes]:
+        """The ids of each of some different stretches."""
+        known = self.pieces.get
+        found, other = list(map(known, stretches)), []  # most stretches are a single piece
+        for i, ids in enumerate(found):
+            if ids is None:
+                if PLAIN(stretch := stretches[i]):
+                    found[i] = b"".join([known(p) or self._piece(p) for p in PIECES(stretch.lower())])
+                else:
+                    other.append(i)
+        encoded = self.tokenizer.encode_batch_fast([stretches[i] for i in other], add_special_tokens=False)
+        for i, e in zip(other, encoded):
+            found[i] = np.array(e.ids, "<u4").tobytes()
+        return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text, and DOC_END."""
+        """Ids of each text as little-endian 32-bit integers, and DOC_END."""
         last = np.array([DOC_END], "<u4").tobytes()
         # A-Z in lower case, as the tokenizer puts them, so that fewer stretches differ
         lower = [(t or "").encode().lower().decode() for t in texts]
         whole = {i: np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, "<u4").tobytes()
                  for i, t in enumerate(lower) if any(a in t for a in self.added)}
         # a capital and an accent after it may stay two characters where the small letter joins with the accent
-        words = [[] if i in whole else (t if t.isascii() or not MARKS(t) else texts[i]).replace("\n", " ").split(" ")
+        lines = ["" if i in whole else (t if t.isascii() or not MARKS(t) else texts[i]).replace("\n", " ")
                  for i, t in enumerate(lower)]
-        ids = dict.fromkeys(chain.from_iterable(words))  # a small table for these texts
-        ids |= zip(ids, map(self.get, ids))
-        new = self._stretches([w for w, known in ids.items() if known is None])
-        ids |= new
-        if len(self) < self.remember:
-            self.update(new)
-        return [whole.get(i, b"") + b"".join(map(ids.__getitem__, line)) + last for i, line in enumerate(words)]
+        words = pc.split_pattern(pa.array(lines, pa.large_string()), " ")
+        different = words.values.dictionary_encode()
+        ids = pa.array(self._stretches(different.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(different.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[words.offsets.to_numpy()].tolist()
+        joined = memoryview(ids.buffers()[2] or b"")
+        return [(whole.get(i) or joined[a:b].tobytes()) + last for i, (a, b) in enumerate(zip(ends, ends[1:]))]
+
+
+def kept_memo(shared: dict) -> PieceMemo:
+    """The memo of a broadcast tokenizer. A Python worker keeps a broadcast value, and so the memo, from one task to the next."""
+    if "memo" not in shared:
+        shared["memo"] = PieceMemo(shared["json"])
+    return shared["memo"]
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, block_tokens: int = 1_000_000) -> None:
@@ -168,10 +185,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, block_tok
     rule's expansion, from which any token's place follows without decoding the rest.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())
+        tokenizer = docs.sparkSession.sparkContext.broadcast({"json": f.read()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, shard, start = WordMemo(tokenizer.value), TaskContext.get().partitionId(), 0
+        memo, shard, start = kept_memo(tokenizer.value), TaskContext.get().partitionId(), 0
         doc_ids: list = []
         parts: list[bytes] = []
 
@@ -185,8 +202,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, block_tok
 
         size = 0
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):  # bounds the lists of words
-                some = batch.slice(i, 500)
+            read = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0), dtype=np.int64)
+            stops = np.flatnonzero(np.diff(read // TEXT_BYTES, append=-1)) + 1
+            for i, stop in zip([0, *stops], stops):
+                some = batch.slice(i, stop - i)
                 for doc_id, ids in zip(some.column(0).to_pylist(), memo.encode(some.column(1).to_pylist())):
                     doc_ids.append(doc_id)
                     parts.append(ids)

@@ -103,6 +103,16 @@ def test_token_files_hold_all_ids_in_order(spark, tmp_path):
         start += len(ids)
 
 
+def test_tasks_of_a_worker_share_the_pieces_met():
+    with open(f"{TOKENIZERS}/word_bpe_49k.json", encoding="utf-8") as f:
+        shared = {"json": f.read()}
+    first = token_files.kept_memo(shared).encode(["Some words, some more"])
+    memo = token_files.kept_memo(shared)
+    memo.model = None  # a piece that is known needs no model
+    assert memo.encode(["some words, Some more"]) == first
+    assert memo.encode([None, "more some"])[0] == np.array([token_files.DOC_END], "<u4").tobytes()
+
+
 def test_ranges_of_a_block_are_read_without_the_rest():
     ids = np.array(([1, 2, 3, 4] * 40 + [5] * 33 + [token_files.DOC_END]) * 5, "<u4")
     symbols, rules = token_files.compress(ids)
