@@ -26,10 +26,14 @@ FIRST_RULE = 1 << 20  # symbols from here on stand for rules; token ids are belo
 PLAIN = re.compile("[!-~\u00c0-\u00ff]*").fullmatch
 PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u00ff]+").findall
 MARKS = re.compile("[\u0300-\u036f]").search
-SPREAD = np.uint64(0x9E3779B97F4A7C15)  # a product's highest bits depend on all bits of the other factor
 DOC_END = FIRST_RULE - 1  # stands for the end id after a document, which its text may hold as well
 
 
+def pair_bins(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """One of 2 ** 18 bins for each pair of symbols."""
+    return (firsts * np.uint32(0x9E3779B1) + seconds * np.uint32(0x85EBCA77) >> np.uint32(14)).astype(np.intp)
+
+
 def compress(ids: np.ndarray, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
     """Re-Pair: (symbols, rules). Rule i, a pair of earlier symbols, is what symbol FIRST_RULE + i stands for.
 
@@ -37,11 +41,10 @@ def compress(ids: np.ndarray, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
     frequent, overlapping ones from left to right, until no pair occurs ``least`` times.
     No pair holds the end of a document, so each document begins at a symbol.
     """
-    symbols, rules = ids.astype(np.uint64), []
+    symbols, rules = ids.astype(np.uint32), []
     while len(symbols) > 1:
-        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
         # pairs are counted in rough bins first, and exactly only in the full ones
-        bins = (pairs * SPREAD >> np.uint64(46)).astype(np.intp)
+        bins = pair_bins(symbols[:-1], symbols[1:])
         ends = np.flatnonzero(symbols == DOC_END)
         bins[ends[ends < len(bins)]] = bins[ends[ends > 0] - 1] = 1 << 18
         sizes = np.bincount(bins, minlength=(1 << 18) + 1)
@@ -49,7 +52,8 @@ def compress(ids: np.ndarray, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
         enough = max(least, int(sizes.max()) // 4)
         while True:
             likely = np.flatnonzero((sizes >= enough).take(bins))
-            found, counts = np.unique(pairs[likely], return_counts=True)
+            pairs = symbols[likely].astype(np.uint64) << np.uint64(32) | symbols[likely + 1]
+            found, counts = np.unique(pairs, return_counts=True)
             chosen = found[counts >= enough]
             if len(chosen) or enough == least:
                 break
@@ -57,18 +61,19 @@ def compress(ids: np.ndarray, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
         if not len(chosen):
             break
         # each chosen pair is found by its bin; of several in one bin, the others wait for the next round
-        homes, order = (chosen * SPREAD >> np.uint64(46)).astype(np.intp), np.arange(len(chosen))
+        homes = pair_bins((chosen >> np.uint64(32)).astype(np.uint32), chosen.astype(np.uint32))
+        order = np.arange(len(chosen))
         places = np.zeros(len(sizes), np.intp)
         places[homes] = order
         chosen = chosen[alone := places[homes] == order]
         places[homes[alone]] = order[:len(chosen)]
         at = places.take(bins.take(likely))
-        same = chosen.take(at) == pairs.take(likely)
+        same = chosen.take(at) == pairs
         hits, at = likely[same], at[same]
         starts_run = np.diff(hits, prepend=-2) > 1
         run_start = hits[np.maximum.accumulate(np.where(starts_run, np.arange(len(hits)), 0))]
         first = (hits - run_start) % 2 == 0
-        symbols[hits[first]] = (FIRST_RULE + len(rules) + at[first]).astype(np.uint64)
+        symbols[hits[first]] = FIRST_RULE + len(rules) + at[first]
         kept = np.ones(len(symbols), bool)
         kept[hits[first] + 1] = False
         symbols = symbols[kept]
@@ -86,15 +91,26 @@ def expansion_lengths(rules: np.ndarray) -> np.ndarray:
 
 def expand(symbols: np.ndarray, rules: np.ndarray) -> np.ndarray:
     """The token ids that symbols stand for."""
-    symbols = symbols.astype(np.uint32)
-    while len(at := np.flatnonzero(symbols >= FIRST_RULE)):
-        pairs = rules[symbols[at] - FIRST_RULE]
-        sizes = np.ones(len(symbols), np.int64)
-        sizes[at] = 2
-        firsts = (np.cumsum(sizes) - sizes)[at]
-        symbols = np.repeat(symbols, sizes)
-        symbols[firsts], symbols[firsts + 1] = pairs[:, 0], pairs[:, 1]
-    return symbols
+    at = np.flatnonzero(symbols >= FIRST_RULE)
+    places = np.zeros(len(rules), np.intp)
+    places[symbols[at] - FIRST_RULE] = 1
+    used = np.flatnonzero(places)
+    # every rule in use is expanded once, and then copied to where it stands
+    table, owners = (used + FIRST_RULE).astype(np.uint32), np.arange(len(used))
+    while len(inner := np.flatnonzero(table >= FIRST_RULE)):
+        pairs = rules[table[inner] - FIRST_RULE]
+        sizes = np.ones(len(table), np.int64)
+        sizes[inner] = 2
+        firsts = (np.cumsum(sizes) - sizes)[inner]
+        table, owners = np.repeat(table, sizes), np.repeat(owners, sizes)
+        table[firsts], table[firsts + 1] = pairs[:, 0], pairs[:, 1]
+    lengths = np.bincount(owners, minlength=len(used))
+    places[used] = np.arange(len(used))
+    which = places[symbols[at] - FIRST_RULE]
+    sizes, sources = np.ones(len(symbols), np.int64), len(table) + np.arange(len(symbols))
+    sizes[at], sources[at] = lengths[which], (np.cumsum(lengths) - lengths)[which]
+    sources -= np.cumsum(sizes) - sizes
+    return np.concatenate([table, symbols.astype(np.uint32)])[np.repeat(sources, sizes) + np.arange(sizes.sum())]
 
 
 def read_range(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, start: int, stop: int) -> np.ndarray:
